@@ -36,7 +36,7 @@ def to_decimal(c: str | Column, precision: int, scale: int) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove all Unicode white space at both ends (``trim`` removes only spaces)."""
-    return F.regexp_replace(col_or(c), r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(col_or(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
 
 
 def is_blank(c: str | Column) -> Column:
