@@ -2,22 +2,29 @@
 
 Every round of an iterative algorithm adds joins to the plan; after a few
 rounds the plan, and the work redone when an executor is lost, grows without
-bound. ``cut`` writes the current state to the session's shared checkpoint
-folder and restarts the plan from those files; the partitioning of the state is
-kept, so the next round's join on the same key needs no new shuffle.
+bound. ``cut`` writes the current state as Parquet under the session's shared
+checkpoint folder and restarts the plan from a plain scan of those files.
+(A ``Dataset.checkpoint`` keeps a reference to the plan it came from, so over
+many rounds planning time itself grows; a written table does not.) The files
+also carry exact row counts and sizes, which lets adaptive execution pick
+broadcast joins for small states.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from graphloom.session import checkpoint_dir
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and return the re-rooted plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a written table in the shared checkpoint folder and return its scan."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def is_empty(df: DataFrame) -> bool:
