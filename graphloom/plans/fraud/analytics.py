@@ -277,3 +277,54 @@ def naive_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 def balance_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts grouped by balance tier."""
     return balance_tiers_df(FraudData(spark, base_dir).accounts)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+_CP = "SELECT DISTINCT * FROM payments WHERE account_id IN (SELECT account_id FROM accounts) " \
+      "AND merchant_id IN (SELECT merchant_id FROM merchants)"
+
+TOP_SPENDERS_SQL = f"""
+WITH cp AS ({_CP}),
+per AS (SELECT account_id, sum(amount) AS total_spend, count(DISTINCT merchant_id) AS distinct_merchants,
+               count(*) FILTER (WHERE txn_hour BETWEEN 0 AND 5)::DOUBLE / nullif(count(txn_hour), 0) AS night_ratio
+        FROM cp GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total_spend DESC, account_id) AS spend_rank FROM per),
+share AS (SELECT sum(total_spend) FILTER (WHERE spend_rank <= ceil((SELECT count(*) FROM per) / 10.0))
+                 / sum(total_spend) AS top_decile_share FROM ranked)
+SELECT account_id, total_spend, distinct_merchants, night_ratio, spend_rank, top_decile_share
+FROM ranked CROSS JOIN share WHERE spend_rank <= 20
+"""
+
+COUNTERPARTY_CONCENTRATION_SQL = """
+WITH pair AS (SELECT src_account_id, dst_account_id, sum(amount) AS amt, count(*) AS n FROM transfers GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY src_account_id ORDER BY amt DESC, dst_account_id) AS rk FROM pair)
+SELECT src_account_id, sum(amt) AS total_sent, count(*) AS counterparties,
+       CASE WHEN sum(amt) <> 0 THEN coalesce(sum(amt) FILTER (WHERE rk <= 3), 0) / sum(amt) END AS top3_share,
+       CASE WHEN sum(amt) <> 0 THEN coalesce(sum(amt) FILTER (WHERE rk <= 5), 0) / sum(amt) END AS top5_share,
+       coalesce(sum(amt) FILTER (WHERE n >= 5), 0.0) AS repeated_pair_volume
+FROM r GROUP BY 1
+"""
+
+NAIVE_SIGNALS_SQL = f"""
+WITH cp AS ({_CP}),
+te AS (SELECT DISTINCT src_account_id, dst_account_id FROM transfers WHERE src_account_id <> dst_account_id
+         AND src_account_id IN (SELECT account_id FROM accounts) AND dst_account_id IN (SELECT account_id FROM accounts)),
+inb AS (SELECT dst_account_id AS account_id, count(*) AS n FROM transfers GROUP BY 1),
+two AS (SELECT e.src_account_id AS account_id, count(*) AS n FROM te e
+        JOIN te b ON b.src_account_id = e.dst_account_id AND b.dst_account_id = e.src_account_id GROUP BY 1),
+s AS (SELECT DISTINCT account_id, merchant_id FROM cp),
+sh AS (SELECT x.account_id, count(DISTINCT y.account_id) AS n FROM s x
+       JOIN s y ON x.merchant_id = y.merchant_id AND x.account_id <> y.account_id GROUP BY 1)
+SELECT a.account_id, coalesce(inb.n, 0) AS inbound_count, coalesce(two.n, 0) AS two_way_partners,
+       coalesce(sh.n, 0) AS shared_merchant_accounts
+FROM accounts a LEFT JOIN inb USING (account_id) LEFT JOIN two USING (account_id) LEFT JOIN sh USING (account_id)
+"""
+
+BALANCE_TIERS_SQL = """
+SELECT CASE WHEN balance IS NULL THEN 'unknown' WHEN balance < 10000 THEN 'low' WHEN balance < 100000 THEN 'mid'
+            ELSE 'high' END AS balance_tier,
+       count(*) AS accounts, avg(balance) AS mean_balance, min(holder_age) AS min_holder_age,
+       max(holder_age) AS max_holder_age
+FROM accounts GROUP BY 1
+"""

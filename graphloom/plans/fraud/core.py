@@ -223,3 +223,102 @@ def risky_accounts(spark: SparkSession, base_dir: str, as_of: dt.date = FRAUD_AS
     accounts, transfers, payments, merchants = load(spark, base_dir, "accounts", "transfers", "payments", "merchants")
     risk = account_pagerank_df(accounts, transfer_edges_df(transfers, accounts))
     return risky_accounts_df(accounts, risk, clean_payments_df(payments, accounts, merchants), as_of)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+CLEAN_PAYMENTS_SQL = """
+SELECT DISTINCT txn_id, account_id, merchant_id, amount, txn_timestamp, txn_hour
+FROM payments
+WHERE account_id IN (SELECT account_id FROM accounts) AND merchant_id IN (SELECT merchant_id FROM merchants)
+"""
+
+TRANSFER_EDGES_SQL = """
+SELECT src_account_id, dst_account_id, count(*) AS transfer_count, sum(amount) AS total_amount,
+       min(transfer_timestamp) AS first_ts, max(transfer_timestamp) AS last_ts
+FROM transfers
+WHERE src_account_id <> dst_account_id
+  AND src_account_id IN (SELECT account_id FROM accounts) AND dst_account_id IN (SELECT account_id FROM accounts)
+GROUP BY src_account_id, dst_account_id
+"""
+
+GRAPH_COUNTS_SQL = f"""
+WITH cp AS ({CLEAN_PAYMENTS_SQL}), te AS ({TRANSFER_EDGES_SQL})
+SELECT 'node' AS kind, 'Account' AS name, count(DISTINCT account_id) AS count FROM accounts
+UNION ALL SELECT 'node', 'Merchant', count(DISTINCT merchant_id) FROM merchants
+UNION ALL SELECT 'edge', 'TRANSFERRED_TO', count(*) FROM te
+UNION ALL SELECT 'edge', 'TRANSACTED_WITH', count(*) FROM (SELECT DISTINCT account_id, merchant_id FROM cp)
+"""
+
+ACCOUNT_DEGREES_SQL = f"""
+WITH cp AS ({CLEAN_PAYMENTS_SQL}), te AS ({TRANSFER_EDGES_SQL}),
+o AS (SELECT src_account_id AS account_id, count(*) AS n FROM te GROUP BY 1),
+i AS (SELECT dst_account_id AS account_id, count(*) AS n FROM te GROUP BY 1),
+nb AS (SELECT account_id, count(DISTINCT other) AS n FROM (
+        SELECT src_account_id AS account_id, dst_account_id AS other FROM te
+        UNION ALL SELECT dst_account_id, src_account_id FROM te) GROUP BY 1),
+md AS (SELECT account_id, count(DISTINCT merchant_id) AS n FROM cp GROUP BY 1)
+SELECT a.account_id, coalesce(o.n, 0) AS out_degree, coalesce(i.n, 0) AS in_degree,
+       coalesce(o.n, 0) + coalesce(i.n, 0) AS total_degree, coalesce(nb.n, 0) AS distinct_neighbours,
+       coalesce(md.n, 0) AS merchant_degree
+FROM (SELECT DISTINCT account_id FROM accounts) a
+LEFT JOIN o USING (account_id) LEFT JOIN i USING (account_id) LEFT JOIN nb USING (account_id)
+LEFT JOIN md USING (account_id)
+"""
+
+ACCOUNT_ACTIVITY_SQL = f"""
+WITH cp AS ({CLEAN_PAYMENTS_SQL}),
+inb AS (SELECT dst_account_id AS account_id, count(*) AS n FROM transfers GROUP BY 1),
+rec AS (SELECT account_id, count(*) AS c, count(DISTINCT merchant_id) AS m FROM cp
+        WHERE txn_timestamp >= (SELECT max(txn_timestamp) FROM cp) - INTERVAL 30 DAY GROUP BY 1),
+cnt AS (SELECT account_id, count(DISTINCT other) AS n FROM (
+        SELECT src_account_id AS account_id, dst_account_id AS other FROM transfers
+        UNION ALL SELECT dst_account_id, src_account_id FROM transfers) GROUP BY 1)
+SELECT a.account_id, coalesce(inb.n, 0) AS inbound_transfer_events, coalesce(rec.c, 0) AS txn_count_30d,
+       coalesce(rec.m, 0) AS distinct_merchant_count_30d, coalesce(cnt.n, 0) AS distinct_counterparty_count
+FROM accounts a LEFT JOIN inb USING (account_id) LEFT JOIN rec USING (account_id) LEFT JOIN cnt USING (account_id)
+"""
+
+# PageRank unrolled as a recursive CTE: 20 rounds from 0.15 over both arcs of every distinct edge
+PAGERANK_CTE = f"""
+acc AS (SELECT DISTINCT account_id FROM accounts),
+te AS ({TRANSFER_EDGES_SQL}),
+arcs AS (SELECT src_account_id AS src, dst_account_id AS dst FROM te
+         UNION ALL SELECT dst_account_id, src_account_id FROM te),
+outd AS (SELECT src, count(*) AS n FROM arcs GROUP BY src),
+sh AS (SELECT a.src, a.dst, count(*) / max(o.n) AS share FROM arcs a JOIN outd o USING (src) GROUP BY a.src, a.dst),
+units AS (SELECT account_id AS src, account_id AS id, 0.0::DOUBLE AS share FROM acc
+          UNION ALL SELECT src, dst, share FROM sh),
+pr(it, id, r) AS (
+  SELECT 0, account_id, 0.15::DOUBLE FROM acc
+  UNION ALL
+  SELECT p.it + 1, u.id, 0.15 + 0.85 * sum(p.r * u.share)
+  FROM pr p JOIN units u ON u.src = p.id WHERE p.it < 20 GROUP BY p.it, u.id),
+risk AS (SELECT id AS account_id, r AS risk_score FROM pr WHERE it = 20)
+"""
+
+ACCOUNT_PAGERANK_SQL = f"""
+WITH RECURSIVE {PAGERANK_CTE}
+SELECT account_id, risk_score FROM risk
+"""
+
+RISKY_ACCOUNTS_SQL = f"""
+WITH RECURSIVE {PAGERANK_CTE},
+cp AS ({CLEAN_PAYMENTS_SQL}),
+top AS (SELECT account_id, risk_score,
+               row_number() OVER (ORDER BY risk_score DESC, account_id) AS risk_rank
+        FROM risk QUALIFY risk_rank <= 25),
+mx AS (SELECT max(risk_score) AS m FROM top),
+pay AS (SELECT account_id, count(*) AS c, count(DISTINCT merchant_id) AS d FROM cp GROUP BY 1)
+SELECT t.account_id, t.risk_score,
+       CASE WHEN mx.m > 1 THEN t.risk_score / mx.m ELSE t.risk_score END AS scaled_score,
+       coalesce(pay.c, 0) AS txn_count, coalesce(pay.d, 0) AS distinct_merchants,
+       CASE WHEN coalesce(pay.c, 0) >= 50 THEN 'High' WHEN coalesce(pay.c, 0) >= 15 THEN 'Medium' ELSE 'Low' END
+         AS velocity,
+       CASE WHEN coalesce(pay.d, 0) >= 20 THEN 'High' WHEN coalesce(pay.d, 0) >= 8 THEN 'Medium' ELSE 'Low' END
+         AS merchant_diversity,
+       CASE WHEN a.opened_date IS NULL THEN 0 ELSE greatest(0, date_diff('day', a.opened_date, DATE '2024-07-01'))
+       END AS account_age_days,
+       t.risk_rank
+FROM top t CROSS JOIN mx LEFT JOIN pay USING (account_id) LEFT JOIN accounts a USING (account_id)
+"""

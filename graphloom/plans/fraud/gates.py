@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from graphloom.operators.graph import arcs_both_ways, union_all
-from graphloom.plans.fraud.core import account_degrees_df
+from graphloom.plans.fraud.core import PAGERANK_CTE, account_degrees_df
 from graphloom.plans.fraud.gold import FraudData
 from graphloom.sources.tables import read_table, ring_anchors, ring_members
 from graphloom.session import table_path
@@ -466,3 +466,113 @@ def metric_drift(spark: SparkSession, base_dir: str, pct: float = 5.0) -> DataFr
 
 def arcs_of(edges: DataFrame) -> DataFrame:
     return arcs_both_ways(edges, "src_account_id", "dst_account_id")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+_CP = "SELECT DISTINCT * FROM payments WHERE account_id IN (SELECT account_id FROM accounts) " \
+      "AND merchant_id IN (SELECT merchant_id FROM merchants)"
+_RM = "SELECT DISTINCT ring_id, account_id FROM (SELECT ring_id, unnest(account_ids) AS account_id FROM ring_truth) " \
+      "WHERE account_id IN (SELECT account_id FROM accounts)"
+
+CUTOFF_EXCLUSION_SQL = f"""
+WITH cp AS ({_CP}), rm AS ({_RM}),
+mem AS (SELECT DISTINCT account_id FROM rm),
+md AS (SELECT account_id, count(DISTINCT merchant_id) AS m FROM cp GROUP BY 1),
+agg AS (SELECT count(*) AS members, count(*) FILTER (WHERE coalesce(md.m, 0) < 5) AS excluded
+        FROM mem LEFT JOIN md USING (account_id))
+SELECT members, excluded, excluded::DOUBLE / nullif(members, 0) AS measured, 0.2 AS threshold,
+       coalesce(excluded::DOUBLE / nullif(members, 0) <= 0.2, false) AS passed FROM agg
+"""
+
+DENSITY_RATIO_SQL = f"""
+WITH rm AS ({_RM}),
+te AS (SELECT DISTINCT src_account_id, dst_account_id FROM transfers WHERE src_account_id <> dst_account_id
+         AND src_account_id IN (SELECT account_id FROM accounts) AND dst_account_id IN (SELECT account_id FROM accounts)),
+inside AS (SELECT count(*) AS n FROM (SELECT DISTINCT te.src_account_id, te.dst_account_id FROM te
+           JOIN rm s ON s.account_id = te.src_account_id JOIN rm d ON d.account_id = te.dst_account_id
+            AND d.ring_id = s.ring_id)),
+rp AS (SELECT coalesce(sum(n * (n - 1)), 0) AS p FROM (SELECT ring_id, count(*) AS n FROM rm GROUP BY 1)),
+tot AS (SELECT (SELECT count(*) FROM te) AS edges, (SELECT count(DISTINCT account_id) FROM accounts) AS nacc),
+d AS (SELECT inside.n::DOUBLE / nullif(rp.p, 0) AS ins,
+             (tot.edges - inside.n)::DOUBLE / nullif(tot.nacc * (tot.nacc - 1) - rp.p, 0) AS bg
+      FROM inside, rp, tot)
+SELECT ins AS inside_density, bg AS background_density, CASE WHEN bg <> 0 THEN ins / bg END AS measured,
+       100.0 AS threshold, coalesce(CASE WHEN bg <> 0 THEN ins / bg END >= 100, false) AS passed FROM d
+"""
+
+HUB_PROFILE_SQL = """
+WITH inb AS (SELECT dst_account_id AS account_id, count(*) AS inbound FROM transfers GROUP BY 1),
+top AS (SELECT * FROM inb ORDER BY inbound DESC, account_id LIMIT 200),
+lab AS (SELECT top.*, l.is_whale, l.is_fraud FROM top LEFT JOIN account_labels l USING (account_id)),
+snd AS (SELECT DISTINCT src_account_id AS account_id FROM transfers WHERE dst_account_id IN (SELECT account_id FROM top)),
+sm AS (SELECT avg(coalesce(inb.inbound, 0)) AS m FROM snd LEFT JOIN inb USING (account_id))
+SELECT count(*) FILTER (WHERE coalesce(is_whale, false)) AS whales,
+       count(*) FILTER (WHERE coalesce(is_fraud, false)) AS fraud,
+       count(*) FILTER (WHERE coalesce(is_whale, false)) / 200.0 AS whale_share,
+       avg(inbound) AS mean_top_inbound, coalesce(any_value(sm.m), 0.0) AS mean_sender_inbound
+FROM lab, sm
+"""
+
+ANCHOR_LIFT_SQL = f"""
+WITH cp AS ({_CP}), rm AS ({_RM}),
+fr AS (SELECT account_id, min(ring_id) AS ring_id FROM rm GROUP BY 1),
+anc AS (SELECT DISTINCT ring_id, a.merchant_id FROM (SELECT ring_id, unnest(anchor_merchants) AS a FROM ring_truth)),
+na AS (SELECT ring_id, count(*) AS na FROM anc GROUP BY 1),
+nm AS (SELECT count(*) AS nm FROM merchants),
+p AS (SELECT cp.merchant_id, fr.ring_id FROM cp JOIN fr USING (account_id)),
+agg AS (SELECT count(anc.merchant_id)::DOUBLE / count(*) AS anchor_rate,
+               avg(coalesce(na.na, 0) / nm.nm) AS uniform_rate
+        FROM p LEFT JOIN anc ON anc.ring_id = p.ring_id AND anc.merchant_id = p.merchant_id
+        LEFT JOIN na ON na.ring_id = p.ring_id CROSS JOIN nm)
+SELECT anchor_rate, uniform_rate, anchor_rate / nullif(uniform_rate, 0) AS measured, 2.0 AS threshold,
+       coalesce(anchor_rate / nullif(uniform_rate, 0) >= 2, false) AS passed FROM agg
+"""
+
+COLUMN_LEAKAGE_SQL = f"""
+WITH cp AS ({_CP}),
+acc AS (SELECT a.*, l.is_fraud FROM accounts a JOIN account_labels l USING (account_id)),
+pay AS (SELECT p.*, l.is_fraud FROM cp p JOIN account_labels l USING (account_id)),
+m AS (
+  SELECT 'balance' AS column_name, avg(balance) FILTER (WHERE is_fraud) AS f, avg(balance) FILTER (WHERE NOT is_fraud) AS n,
+         0.10 AS t FROM acc
+  UNION ALL SELECT 'holder_age', avg(holder_age) FILTER (WHERE is_fraud), avg(holder_age) FILTER (WHERE NOT is_fraud), 0.10
+  FROM acc
+  UNION ALL SELECT 'amount', avg(amount) FILTER (WHERE is_fraud), avg(amount) FILTER (WHERE NOT is_fraud), 0.15 FROM pay
+  UNION ALL SELECT 'txn_hour', avg(txn_hour) FILTER (WHERE is_fraud), avg(txn_hour) FILTER (WHERE NOT is_fraud), 0.10
+  FROM pay)
+SELECT column_name, f::DOUBLE AS fraud_mean, n::DOUBLE AS normal_mean, abs(f - n) / nullif(abs(n), 0) AS gap,
+       t AS threshold, coalesce(abs(f - n) / nullif(abs(n), 0) < t, false) AS passed FROM m
+"""
+
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}.{ccol}->{parent}' AS relation,
+       (SELECT count({ccol}) FROM {child}) AS child_rows,
+       (SELECT count(*) FROM {child} WHERE {ccol} IS NOT NULL
+          AND {ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_rows,
+       (SELECT count(DISTINCT {ccol}) FROM {child} WHERE {ccol} IS NOT NULL
+          AND {ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_keys,
+       (SELECT count(DISTINCT {pcol}) FROM {parent} WHERE {pcol} IS NOT NULL
+          AND {pcol} NOT IN (SELECT {ccol} FROM {child} WHERE {ccol} IS NOT NULL)) AS unused_parent_keys"""
+    for child, ccol, parent, pcol in [
+        ("payments", "account_id", "accounts", "account_id"), ("payments", "merchant_id", "merchants", "merchant_id"),
+        ("transfers", "src_account_id", "accounts", "account_id"),
+        ("transfers", "dst_account_id", "accounts", "account_id"),
+        ("account_labels", "account_id", "accounts", "account_id"),
+        ("purchase_orders", "supplier_id", "suppliers", "supplier_id"),
+        ("purchase_orders", "part_id", "parts", "part_id"),
+        ("purchase_orders", "facility_id", "facilities", "facility_id"),
+        ("shipments", "po_id", "purchase_orders", "po_id"), ("bom", "parent_part_id", "parts", "part_id"),
+        ("bom", "child_part_id", "parts", "part_id")])
+
+PRECISION_AT_K_SQL = f"""
+WITH RECURSIVE {PAGERANK_CTE},
+top AS (SELECT account_id, row_number() OVER (ORDER BY risk_score DESC, account_id) AS rank FROM risk
+        QUALIFY rank <= 20),
+lab AS (SELECT top.rank, top.account_id,
+               CASE WHEN coalesce(l.is_fraud, false) THEN 'FRAUD' WHEN coalesce(l.is_whale, false) THEN 'WHALE'
+                    ELSE 'NORMAL' END AS label_class
+        FROM top LEFT JOIN account_labels l USING (account_id)),
+p AS (SELECT count(*) FILTER (WHERE label_class = 'FRAUD') / 20.0 AS precision FROM lab)
+SELECT rank, account_id, label_class, precision, precision > 0.7 AS passed FROM lab, p
+"""

@@ -448,3 +448,41 @@ def central_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 25 accounts with the highest betweenness, with inbound neighbours."""
     d = FraudData(spark, base_dir)
     return central_accounts_df(d.betweenness, d.edges)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+_CP = "SELECT DISTINCT * FROM payments WHERE account_id IN (SELECT account_id FROM accounts) " \
+      "AND merchant_id IN (SELECT merchant_id FROM merchants)"
+
+ACCOUNT_SIMILARITY_SQL = f"""
+WITH cp AS ({_CP}),
+s AS (SELECT DISTINCT account_id, merchant_id FROM cp),
+deg AS (SELECT account_id, count(*) AS d FROM s GROUP BY 1 HAVING count(*) >= 5),
+m AS (SELECT s.* FROM s JOIN deg USING (account_id)),
+inter AS (SELECT x.account_id AS a, y.account_id AS b, count(*) AS i
+          FROM m x JOIN m y ON x.merchant_id = y.merchant_id AND x.account_id <> y.account_id GROUP BY 1, 2),
+j AS (SELECT a, b, i::DOUBLE / (da.d + db.d - i)::DOUBLE AS sim
+      FROM inter JOIN deg da ON da.account_id = a JOIN deg db ON db.account_id = b)
+SELECT a AS account_id, b AS other_account_id, sim AS similarity,
+       row_number() OVER (PARTITION BY a ORDER BY sim DESC, b) AS sim_rank
+FROM j QUALIFY sim_rank <= 10
+"""
+
+MAX_SIMILARITY_SQL = f"""
+WITH p AS ({ACCOUNT_SIMILARITY_SQL}),
+b AS (SELECT account_id, similarity FROM p UNION ALL SELECT other_account_id, similarity FROM p)
+SELECT a.account_id, coalesce(max(b.similarity), 0.0) AS similarity_score
+FROM accounts a LEFT JOIN b USING (account_id) GROUP BY a.account_id
+"""
+
+RING_SUBGRAPH_SQL = """
+WITH te AS (SELECT src_account_id, dst_account_id, count(*) AS transfer_count, sum(amount) AS total_amount
+            FROM transfers WHERE src_account_id <> dst_account_id
+              AND src_account_id IN (SELECT account_id FROM accounts)
+              AND dst_account_id IN (SELECT account_id FROM accounts) GROUP BY 1, 2),
+rm AS (SELECT DISTINCT ring_id, unnest(account_ids) AS account_id FROM ring_truth)
+SELECT s.ring_id, te.src_account_id, te.dst_account_id, te.transfer_count, te.total_amount
+FROM te JOIN rm s ON s.account_id = te.src_account_id JOIN rm d ON d.account_id = te.dst_account_id
+ AND d.ring_id = s.ring_id
+"""

@@ -222,3 +222,103 @@ def supplier_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cleaned = clean_feed(read_table(spark, base_dir, "suppliers"), "suppliers")
     return write_named(apply_supplier_batch(None, cleaned), "supplier_master")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+CLEAN_SUPPLIERS_SQL = """
+SELECT DISTINCT supplier_id, supplier_name, country, city, tier, CAST(reliability_score AS DECIMAL(4,3)) AS reliability_score,
+       contact_email, established_year, CAST(annual_revenue_usd AS DECIMAL(18,2)) AS annual_revenue_usd,
+       certifications, payment_terms_days, file_ts
+FROM suppliers
+WHERE supplier_id IS NOT NULL AND tier IN ('Tier-1', 'Tier-2', 'Tier-3')
+  AND reliability_score >= 0 AND reliability_score <= 1 AND annual_revenue_usd > 0
+"""
+
+CLEAN_PARTS_SQL = """
+SELECT DISTINCT part_id, part_name, category, subcategory, CAST(unit_cost_usd AS DECIMAL(12,2)) AS unit_cost_usd,
+       unit_of_measure, lead_time_days, min_order_qty, CAST(weight_kg AS DECIMAL(8,2)) AS weight_kg, is_critical, file_ts
+FROM parts
+WHERE part_id IS NOT NULL AND category IN ('Raw Material', 'Sub-Assembly', 'Component')
+  AND unit_cost_usd > 0 AND lead_time_days > 0 AND min_order_qty > 0
+"""
+
+CLEAN_FACILITIES_SQL = """
+SELECT DISTINCT facility_id, facility_name, facility_type, region, city, state, country, capacity_units,
+       CAST(current_utilization_pct AS DECIMAL(5,1)) AS current_utilization_pct, manager_name, opened_year, file_ts
+FROM facilities
+WHERE facility_id IS NOT NULL AND facility_type IN ('Manufacturing', 'Assembly', 'Warehouse')
+  AND capacity_units > 0 AND current_utilization_pct >= 0 AND current_utilization_pct <= 100
+"""
+
+CLEAN_BOM_SQL = """
+SELECT DISTINCT bom_id, parent_part_id, child_part_id, CAST(quantity AS DECIMAL(10,3)) AS quantity, unit_of_measure,
+       effective_date, is_active, file_ts
+FROM bom
+WHERE bom_id IS NOT NULL AND parent_part_id IS NOT NULL AND child_part_id IS NOT NULL
+  AND parent_part_id <> child_part_id AND quantity > 0
+"""
+
+CLEAN_PURCHASE_ORDERS_SQL = """
+SELECT DISTINCT po_id, facility_id, supplier_id, part_id, quantity, CAST(unit_price_usd AS DECIMAL(12,2)) AS unit_price_usd,
+       CAST(total_value_usd AS DECIMAL(18,2)) AS total_value_usd, order_date, expected_delivery_date,
+       actual_delivery_date, status, priority, file_ts
+FROM purchase_orders
+WHERE po_id IS NOT NULL AND facility_id IS NOT NULL AND supplier_id IS NOT NULL AND part_id IS NOT NULL
+  AND quantity > 0 AND unit_price_usd > 0
+  AND status IN ('Open', 'In-Transit', 'Received', 'Delayed', 'Cancelled')
+  AND priority IN ('Critical', 'High', 'Medium', 'Low') AND expected_delivery_date >= order_date
+"""
+
+CLEAN_SHIPMENTS_SQL = """
+SELECT DISTINCT shipment_id, po_id, supplier_id, facility_id, part_id, quantity_shipped, ship_date,
+       expected_arrival_date, actual_arrival_date, carrier, tracking_number, status, delay_days,
+       CAST(freight_cost_usd AS DECIMAL(10,2)) AS freight_cost_usd, file_ts
+FROM shipments
+WHERE shipment_id IS NOT NULL AND po_id IS NOT NULL AND supplier_id IS NOT NULL AND facility_id IS NOT NULL
+  AND quantity_shipped > 0 AND delay_days >= 0 AND status IN ('In-Transit', 'Delivered', 'Delayed', 'Lost')
+  AND expected_arrival_date >= ship_date
+"""
+
+SUPPLIER_MASTER_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY file_ts DESC, reliability_score, supplier_name) AS rn
+  FROM ({CLEAN_SUPPLIERS_SQL})) WHERE rn = 1
+"""
+
+
+def _rule_sql(table: str, rules: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS rule, "
+        f"count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS violations, count(*) AS total_rows FROM {table}"
+        for name, cond in rules)
+
+
+DQ_RULE_COUNTS_SQL = " UNION ALL ".join([
+    _rule_sql("suppliers", [("pk_supplier", "supplier_id IS NOT NULL"),
+                            ("valid_tier", "tier IN ('Tier-1', 'Tier-2', 'Tier-3')"),
+                            ("valid_reliability", "reliability_score >= 0 AND reliability_score <= 1"),
+                            ("valid_revenue", "annual_revenue_usd > 0")]),
+    _rule_sql("parts", [("pk_part", "part_id IS NOT NULL"),
+                        ("valid_category", "category IN ('Raw Material', 'Sub-Assembly', 'Component')"),
+                        ("positive_cost", "unit_cost_usd > 0"), ("positive_lead", "lead_time_days > 0"),
+                        ("positive_moq", "min_order_qty > 0")]),
+    _rule_sql("facilities", [("pk_facility", "facility_id IS NOT NULL"),
+                             ("valid_type", "facility_type IN ('Manufacturing', 'Assembly', 'Warehouse')"),
+                             ("positive_capacity", "capacity_units > 0"),
+                             ("valid_utilization", "current_utilization_pct >= 0 AND current_utilization_pct <= 100")]),
+    _rule_sql("bom", [("pk_bom", "bom_id IS NOT NULL"), ("fk_parent", "parent_part_id IS NOT NULL"),
+                      ("fk_child", "child_part_id IS NOT NULL"), ("no_self_ref", "parent_part_id <> child_part_id"),
+                      ("positive_qty", "quantity > 0")]),
+    _rule_sql("purchase_orders", [("pk_po", "po_id IS NOT NULL"), ("fk_facility", "facility_id IS NOT NULL"),
+                                  ("fk_supplier", "supplier_id IS NOT NULL"), ("fk_part", "part_id IS NOT NULL"),
+                                  ("positive_qty", "quantity > 0"), ("positive_price", "unit_price_usd > 0"),
+                                  ("valid_status", "status IN ('Open', 'In-Transit', 'Received', 'Delayed', 'Cancelled')"),
+                                  ("valid_priority", "priority IN ('Critical', 'High', 'Medium', 'Low')"),
+                                  ("valid_date_order", "expected_delivery_date >= order_date")]),
+    _rule_sql("shipments", [("pk_shipment", "shipment_id IS NOT NULL"), ("fk_po", "po_id IS NOT NULL"),
+                            ("fk_supplier", "supplier_id IS NOT NULL"), ("fk_facility", "facility_id IS NOT NULL"),
+                            ("positive_qty", "quantity_shipped > 0"), ("non_negative_delay", "delay_days >= 0"),
+                            ("valid_status", "status IN ('In-Transit', 'Delivered', 'Delayed', 'Lost')"),
+                            ("valid_date_order", "expected_arrival_date >= ship_date")]),
+])

@@ -244,3 +244,121 @@ def top_assembly_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten assemblies with the highest direct component cost."""
     t = SupplyTables(spark, base_dir)
     return top_assembly_costs_df(bom_explosion_df(t.clean("bom"), t.clean("parts")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+from graphloom.plans.supply.clean import (CLEAN_BOM_SQL, CLEAN_FACILITIES_SQL, CLEAN_PARTS_SQL,  # noqa: E402
+                                          CLEAN_PURCHASE_ORDERS_SQL, CLEAN_SHIPMENTS_SQL, SUPPLIER_MASTER_SQL)
+
+_CLEAN = (f"m AS ({SUPPLIER_MASTER_SQL}), po AS ({CLEAN_PURCHASE_ORDERS_SQL}), sh AS ({CLEAN_SHIPMENTS_SQL}), "
+          f"fa AS ({CLEAN_FACILITIES_SQL}), pa AS ({CLEAN_PARTS_SQL}), bo AS ({CLEAN_BOM_SQL})")
+
+SUPPLIER_RISK_SQL = f"""
+WITH {_CLEAN},
+p AS (SELECT supplier_id, count(*) AS total_pos, count(*) FILTER (WHERE status IN ('Delayed', 'Cancelled')) AS prob,
+             sum(total_value_usd) AS v FROM po GROUP BY 1),
+s AS (SELECT supplier_id, count(*) AS total_shipments, count(*) FILTER (WHERE status = 'Delivered') AS on_time,
+             count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS bad, avg(delay_days) AS avg_delay FROM sh GROUP BY 1),
+j AS (SELECT m.*, p.total_pos, p.prob, p.v, s.total_shipments, s.on_time, s.bad, s.avg_delay
+      FROM m LEFT JOIN p USING (supplier_id) LEFT JOIN s USING (supplier_id)),
+r AS (SELECT *, round((1.0 - reliability_score::DOUBLE) * 40.0
+                      + coalesce(prob::DOUBLE / total_pos::DOUBLE, 0.0) * 35.0
+                      + coalesce(bad::DOUBLE / total_shipments::DOUBLE, 0.0) * 25.0, 2) AS risk_score FROM j)
+SELECT supplier_id, supplier_name, country, tier, reliability_score, coalesce(total_pos, 0) AS total_pos,
+       coalesce(v::DOUBLE, 0.0) AS total_po_value_usd, coalesce(prob, 0) AS problematic_pos,
+       round(prob * 100.0 / total_pos, 1) AS po_problem_rate_pct, coalesce(total_shipments, 0) AS total_shipments,
+       coalesce(on_time, 0) AS on_time_shipments, round(on_time * 100.0 / total_shipments, 1) AS shipment_on_time_pct,
+       round(coalesce(avg_delay, 0.0), 1) AS avg_shipment_delay_days, risk_score,
+       CASE WHEN risk_score < 10 THEN 'Low' WHEN risk_score < 25 THEN 'Medium' WHEN risk_score < 45 THEN 'High'
+            ELSE 'Critical' END AS risk_tier
+FROM r
+"""
+
+ACTIVE_PURCHASE_ORDERS_SQL = f"""
+WITH {_CLEAN},
+j AS (SELECT po.*, fa.facility_name, fa.region, m.supplier_name, m.tier AS supplier_tier,
+             m.country AS supplier_country, pa.part_name, pa.category, pa.is_critical,
+             date_diff('day', po.order_date, DATE '2024-12-31') AS age_days,
+             po.expected_delivery_date < DATE '2024-12-31' AS is_overdue
+      FROM po JOIN m USING (supplier_id) JOIN fa USING (facility_id) JOIN pa USING (part_id)
+      WHERE po.status IN ('Open', 'In-Transit', 'Delayed'))
+SELECT po_id, facility_id, facility_name, region, supplier_id, supplier_name, supplier_tier, supplier_country,
+       part_id, part_name, category, is_critical, quantity, total_value_usd, order_date, expected_delivery_date,
+       status, priority, age_days, date_diff('day', expected_delivery_date, DATE '2024-12-31') AS days_overdue,
+       is_overdue,
+       CASE WHEN age_days <= 30 THEN '0-30 days' WHEN age_days <= 60 THEN '31-60 days'
+            WHEN age_days <= 90 THEN '61-90 days' ELSE '90+ days' END AS aging_bucket,
+       round(total_value_usd * CASE WHEN is_critical THEN 2.0 ELSE 1.0 END
+             * CASE WHEN is_overdue THEN 1.5 ELSE 1.0 END, 2)::DOUBLE AS exposure_score
+FROM j
+"""
+
+PART_AVAILABILITY_SQL = f"""
+WITH {_CLEAN},
+a AS (SELECT facility_id, part_id,
+             coalesce(sum(quantity) FILTER (WHERE status <> 'Cancelled'), 0) AS total_ordered_units,
+             coalesce(sum(quantity) FILTER (WHERE status = 'Received'), 0) AS total_received_units,
+             coalesce(sum(quantity) FILTER (WHERE status IN ('Open', 'In-Transit', 'Delayed')), 0) AS in_pipeline_units,
+             coalesce(sum(total_value_usd::DOUBLE) FILTER (WHERE status <> 'Cancelled'), 0.0) AS spend,
+             count(DISTINCT supplier_id) AS distinct_suppliers, max(actual_delivery_date) AS last_receipt_date,
+             min(expected_delivery_date) FILTER (WHERE status IN ('Open', 'In-Transit', 'Delayed'))
+               AS next_expected_delivery
+      FROM po GROUP BY 1, 2),
+t AS (SELECT facility_id, part_id, sum(quantity_shipped) AS q FROM sh WHERE status = 'In-Transit' GROUP BY 1, 2)
+SELECT a.facility_id, fa.facility_name, a.part_id, pa.part_name, pa.category, pa.is_critical,
+       pa.lead_time_days AS supplier_lead_time_days, total_ordered_units, total_received_units, in_pipeline_units,
+       coalesce(t.q, 0) AS qty_in_transit_shipments, distinct_suppliers, round(spend, 2) AS total_spend_usd,
+       last_receipt_date, next_expected_delivery,
+       CASE WHEN total_received_units = 0 AND in_pipeline_units = 0 THEN 'Out of Stock'
+            WHEN total_received_units = 0 THEN 'Pending First Receipt'
+            WHEN in_pipeline_units = 0 THEN 'Fully Received'
+            WHEN in_pipeline_units::DOUBLE / nullif(total_ordered_units, 0) > 0.5 THEN 'Partially Received'
+            ELSE 'Mostly Received' END AS stock_status
+FROM a JOIN pa USING (part_id) JOIN fa USING (facility_id) LEFT JOIN t USING (facility_id, part_id)
+"""
+
+SHIPMENTS_IN_FLIGHT_SQL = f"""
+WITH {_CLEAN},
+j AS (SELECT sh.*, m.supplier_name, fa.region AS destination_region, pa.is_critical, pa.unit_cost_usd,
+             date_diff('day', DATE '2024-12-31', sh.expected_arrival_date) AS days_until_eta
+      FROM sh JOIN m USING (supplier_id) JOIN fa USING (facility_id) JOIN pa USING (part_id)
+      WHERE sh.status IN ('In-Transit', 'Delayed', 'Lost'))
+SELECT shipment_id, po_id, supplier_id, supplier_name, facility_id, destination_region, part_id, is_critical,
+       quantity_shipped, round(quantity_shipped * unit_cost_usd, 2)::DOUBLE AS shipment_value_usd, ship_date,
+       expected_arrival_date, carrier, status, delay_days, days_until_eta,
+       date_diff('day', ship_date, expected_arrival_date) AS transit_duration_days,
+       CASE WHEN status = 'Lost' THEN 'Severe'
+            WHEN status = 'Delayed' AND delay_days > 14 THEN 'High'
+            WHEN status = 'Delayed' AND delay_days > 7 THEN 'Medium'
+            WHEN status = 'Delayed' THEN 'Low'
+            WHEN days_until_eta < 0 THEN 'At Risk' ELSE 'On Track' END AS disruption_severity,
+       supplier_id || '->' || facility_id AS route_key
+FROM j
+"""
+
+BOM_EXPLOSION_SQL = f"""
+WITH {_CLEAN},
+act AS (SELECT parent_part_id, child_part_id, quantity::DOUBLE AS q FROM bo WHERE is_active),
+rows AS (
+  SELECT parent_part_id AS top, child_part_id AS comp, q AS quantity_per_parent, q AS cumulative_quantity, 1 AS depth,
+         NULL::VARCHAR AS via_part_id FROM act
+  UNION ALL
+  SELECT a.parent_part_id, b.child_part_id, b.q, a.q * b.q, 2, a.child_part_id
+  FROM act a JOIN act b ON b.parent_part_id = a.child_part_id
+  WHERE b.child_part_id <> a.parent_part_id AND a.child_part_id IN (SELECT part_id FROM pa))
+SELECT r.top AS top_parent_part_id, t.part_name AS top_parent_name, r.comp AS component_part_id,
+       c.part_name AS component_name, c.category AS component_category, c.is_critical AS component_is_critical,
+       c.unit_cost_usd AS component_unit_cost_usd, quantity_per_parent, cumulative_quantity, depth,
+       round(cumulative_quantity * c.unit_cost_usd::DOUBLE, 4) AS rolled_up_cost_usd, via_part_id
+FROM rows r JOIN pa t ON t.part_id = r.top JOIN pa c ON c.part_id = r.comp
+"""
+
+TOP_ASSEMBLY_COSTS_SQL = f"""
+WITH e AS ({BOM_EXPLOSION_SQL}),
+a AS (SELECT top_parent_part_id, any_value(top_parent_name) AS top_parent_name,
+             sum(rolled_up_cost_usd) AS total_component_cost_usd, count(*) AS component_count
+      FROM e WHERE depth = 1 GROUP BY 1)
+SELECT *, row_number() OVER (ORDER BY total_component_cost_usd DESC, top_parent_part_id) AS cost_rank
+FROM a QUALIFY cost_rank <= 10
+"""
