@@ -8,6 +8,7 @@ small per-key results meet the dimension tables.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,10 @@ def active_orders_df(pos: DataFrame, master: DataFrame, facilities: DataFrame, p
          .join(parts.select("part_id", "part_name", "category", "is_critical"), "part_id"))
     age = F.datediff(asof, F.col("order_date"))
     overdue = F.col("expected_delivery_date") < asof
-    exposure = F.round(F.col("total_value_usd").cast("double")
-                       * F.when(F.col("is_critical"), 2.0).otherwise(1.0)
-                       * F.when(overdue, 1.5).otherwise(1.0), 2)
+    # decimal arithmetic, so that half-way cents round up exactly
+    exposure = F.round(F.col("total_value_usd").cast("decimal(18,2)")
+                       * F.when(F.col("is_critical"), F.lit(Decimal("2"))).otherwise(F.lit(Decimal("1")))
+                       * F.when(overdue, F.lit(Decimal("1.5"))).otherwise(F.lit(Decimal("1"))), 2).cast("double")
     return j.select(
         "po_id", "facility_id", "facility_name", "region", "supplier_id", "supplier_name", "supplier_tier",
         "supplier_country", "part_id", "part_name", "category", "is_critical", "quantity", "total_value_usd",
@@ -154,7 +156,8 @@ def shipments_in_flight_df(shipments: DataFrame, master: DataFrame, facilities:
     return j.select(
         "shipment_id", "po_id", "supplier_id", "supplier_name", "facility_id", "destination_region", "part_id",
         "is_critical", "quantity_shipped",
-        F.round(F.col("quantity_shipped") * F.col("unit_cost_usd").cast("double"), 2).alias("shipment_value_usd"),
+        F.round(F.col("quantity_shipped").cast("decimal(10,0)") * F.col("unit_cost_usd").cast("decimal(12,2)"), 2)
+        .cast("double").alias("shipment_value_usd"),
         "ship_date", "expected_arrival_date", "carrier", "status", "delay_days",
         eta.cast("int").alias("days_until_eta"),
         F.datediff(F.col("expected_arrival_date"), F.col("ship_date")).cast("int").alias("transit_duration_days"),
@@ -165,7 +168,7 @@ def shipments_in_flight_df(shipments: DataFrame, master: DataFrame, facilities:
 def bom_explosion_df(bom: DataFrame, parts: DataFrame) -> DataFrame:
     """Depth-1 and depth-2 active BOM paths with cumulative quantity and rolled-up cost."""
     active = bom.filter(F.col("is_active")).select("parent_part_id", "child_part_id",
-                                                   F.col("quantity").cast("double").alias("q"))
+                                                   F.col("quantity").cast("decimal(10,3)").alias("q"))
     p = parts.select("part_id", "part_name", "category", "is_critical", "unit_cost_usd")
     d1 = active.select(F.col("parent_part_id").alias("top"), F.col("child_part_id").alias("comp"),
                        F.col("q").alias("quantity_per_parent"), F.col("q").alias("cumulative_quantity"),
@@ -189,9 +192,10 @@ def bom_explosion_df(bom: DataFrame, parts: DataFrame) -> DataFrame:
     return j.select(
         F.col("top").alias("top_parent_part_id"), "top_parent_name", F.col("comp").alias("component_part_id"),
         "component_name", "component_category", "component_is_critical", "component_unit_cost_usd",
-        "quantity_per_parent", "cumulative_quantity", F.col("depth").cast("int"),
-        F.round(F.col("cumulative_quantity") * F.col("component_unit_cost_usd").cast("double"), 4)
-        .alias("rolled_up_cost_usd"), "via_part_id")
+        F.col("quantity_per_parent").cast("double"), F.col("cumulative_quantity").cast("double"),
+        F.col("depth").cast("int"),
+        F.round(F.col("cumulative_quantity") * F.col("component_unit_cost_usd").cast("decimal(12,2)"), 4)
+        .cast("double").alias("rolled_up_cost_usd"), "via_part_id")
 
 
 def top_assembly_costs_df(exploded: DataFrame, k: int = 10) -> DataFrame:
@@ -339,7 +343,7 @@ FROM j
 
 BOM_EXPLOSION_SQL = f"""
 WITH {_CLEAN},
-act AS (SELECT parent_part_id, child_part_id, quantity::DOUBLE AS q FROM bo WHERE is_active),
+act AS (SELECT parent_part_id, child_part_id, quantity AS q FROM bo WHERE is_active),
 rows AS (
   SELECT parent_part_id AS top, child_part_id AS comp, q AS quantity_per_parent, q AS cumulative_quantity, 1 AS depth,
          NULL::VARCHAR AS via_part_id FROM act
@@ -349,8 +353,9 @@ rows AS (
   WHERE b.child_part_id <> a.parent_part_id AND a.child_part_id IN (SELECT part_id FROM pa))
 SELECT r.top AS top_parent_part_id, t.part_name AS top_parent_name, r.comp AS component_part_id,
        c.part_name AS component_name, c.category AS component_category, c.is_critical AS component_is_critical,
-       c.unit_cost_usd AS component_unit_cost_usd, quantity_per_parent, cumulative_quantity, depth,
-       round(cumulative_quantity * c.unit_cost_usd::DOUBLE, 4) AS rolled_up_cost_usd, via_part_id
+       c.unit_cost_usd AS component_unit_cost_usd, quantity_per_parent::DOUBLE AS quantity_per_parent,
+       cumulative_quantity::DOUBLE AS cumulative_quantity, depth,
+       round(cumulative_quantity * c.unit_cost_usd, 4)::DOUBLE AS rolled_up_cost_usd, via_part_id
 FROM rows r JOIN pa t ON t.part_id = r.top JOIN pa c ON c.part_id = r.comp
 """
 
