@@ -141,3 +141,43 @@ def product_details(spark: SparkSession, base_dir: str) -> DataFrame:
 def related_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each product, the five sharing the most category, brand and size links."""
     return related_products_df(products_df(read_table(spark, base_dir, "part")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+_PRODUCTS = """SELECT p_partkey AS product_id, p_name AS name, p_retailprice AS price, p_size AS size,
+       split_part(p_type, ' ', 1) AS category, p_brand AS brand FROM part"""
+_WS = "'^[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|" \
+      "[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$'"
+
+PRODUCT_GRAPH_SQL = f"""
+WITH p AS ({_PRODUCTS})
+SELECT DISTINCT 'IN_CATEGORY' AS edge_type, product_id, category AS target FROM p
+WHERE category IS NOT NULL AND length(regexp_replace(category, {_WS}, '', 'g')) > 0
+UNION
+SELECT DISTINCT 'MADE_BY', product_id, brand FROM p
+WHERE brand IS NOT NULL AND length(regexp_replace(brand, {_WS}, '', 'g')) > 0
+"""
+
+PRODUCT_DETAILS_SQL = f"""
+WITH p AS ({_PRODUCTS})
+SELECT product_id, name, price, size,
+       CASE WHEN category IS NULL OR length(regexp_replace(category, {_WS}, '', 'g')) = 0 THEN 'Unknown'
+            ELSE category END AS category,
+       CASE WHEN brand IS NULL OR length(regexp_replace(brand, {_WS}, '', 'g')) = 0 THEN 'Unknown'
+            ELSE brand END AS brand
+FROM p
+"""
+
+RELATED_PRODUCTS_SQL = f"""
+WITH p AS ({_PRODUCTS}),
+l AS (SELECT DISTINCT product_id, item FROM (
+        SELECT product_id, 'category' || chr(1) || category AS item FROM p
+        UNION ALL SELECT product_id, 'brand' || chr(1) || brand FROM p
+        UNION ALL SELECT product_id, 'size' || chr(1) || CAST(size AS VARCHAR) FROM p) WHERE item IS NOT NULL),
+s AS (SELECT a.product_id, b.product_id AS related_id, count(*) AS shared
+      FROM l a JOIN l b ON a.item = b.item AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, related_id, shared,
+       row_number() OVER (PARTITION BY product_id ORDER BY shared DESC, related_id) AS rel_rank
+FROM s QUALIFY rel_rank <= 5
+"""

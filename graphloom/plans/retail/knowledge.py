@@ -258,3 +258,50 @@ def fulltext_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """BM25 top ten documents for each benchmark passage."""
     docs = assemble_documents_df(read_table(spark, base_dir, "documents"))
     return bm25_search_df(docs, read_table(spark, base_dir, "benchmark"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+_WS = "'^[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|" \
+      "[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$'"
+
+ASSEMBLE_DOCUMENTS_SQL = f"""
+SELECT doc_id, coalesce(source, 'unknown') AS source_type, lang, text FROM documents
+WHERE text IS NOT NULL AND length(regexp_replace(text, {_WS}, '', 'g')) > 0
+"""
+
+CHUNK_DOCUMENTS_SQL = f"""
+WITH d AS ({ASSEMBLE_DOCUMENTS_SQL}),
+c AS (SELECT doc_id, text, length(text) AS n, unnest(range(0, (length(text) - 1) // 800 + 1)) AS i
+      FROM d WHERE length(text) > 0)
+SELECT doc_id, i AS chunk_index, substring(text, i * 800 + 1, 1000) AS chunk_text,
+       CASE WHEN (i + 1) * 800 < n THEN i + 1 END AS next_chunk_index
+FROM c
+"""
+
+VECTOR_KNN_SQL = """
+WITH v AS (SELECT vec_id, embedding::DOUBLE[] AS e FROM embeddings
+           WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x))) = 0
+             AND list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE)) > 0),
+s AS (SELECT a.vec_id AS query_id, b.vec_id, round(list_cosine_similarity(a.e, b.e), 12) AS cosine
+      FROM v a JOIN v b ON a.vec_id <> b.vec_id)
+SELECT query_id, vec_id, cosine, (1 + cosine) / 2 AS scaled,
+       row_number() OVER (PARTITION BY query_id ORDER BY cosine DESC, vec_id) AS nn_rank
+FROM s QUALIFY nn_rank <= 5
+"""
+
+FULLTEXT_SEARCH_SQL = f"""
+WITH d AS ({ASSEMBLE_DOCUMENTS_SQL}),
+tok AS (SELECT doc_id, lower(unnest(regexp_extract_all(text, '[\\pL\\pN]+'))) AS term FROM d),
+post AS (SELECT doc_id, term, count(*) AS tf FROM tok GROUP BY 1, 2),
+lens AS (SELECT doc_id, len(regexp_extract_all(text, '[\\pL\\pN]+')) AS len FROM d),
+st AS (SELECT count(*) AS n, avg(len) AS avglen FROM lens),
+idf AS (SELECT term, ln(1 + (st.n - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM post, st GROUP BY term, st.n),
+q AS (SELECT DISTINCT item_id, lower(unnest(regexp_extract_all(text, '[\\pL\\pN]+'))) AS term FROM benchmark),
+sc AS (SELECT q.item_id, p.doc_id,
+              sum(idf.idf * p.tf * 2.2 / (p.tf + 1.2 * (1 - 0.75 + 0.75 * lens.len / st.avglen))) AS score
+       FROM q JOIN idf USING (term) JOIN post p USING (term) JOIN lens USING (doc_id), st
+       GROUP BY 1, 2 HAVING score > 0)
+SELECT item_id, doc_id, score, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS hit_rank
+FROM sc QUALIFY hit_rank <= 10
+"""

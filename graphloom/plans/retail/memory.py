@@ -81,3 +81,37 @@ def tool_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 def response_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assistant messages flagged for credential markers."""
     return response_leak_check_df(read_table(spark, base_dir, "conversations"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+CONVERSATION_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT conv_id, turn, role, text FROM conversations)
+SELECT conv_id, count(*) AS message_count, max(turn) AS last_turn,
+       list({'turn': turn, 'role': role, 'text': text}
+            ORDER BY turn ASC NULLS FIRST, role ASC NULLS FIRST, text ASC NULLS FIRST) AS messages
+FROM m GROUP BY conv_id
+"""
+
+RESPONSE_LEAK_CHECK_SQL = """
+WITH a AS (SELECT conv_id, turn, lower(coalesce(text, '')) AS t FROM conversations WHERE role = 'assistant')
+SELECT conv_id, turn,
+       list_filter(['authorization:', 'bearer ', 'db_password', 'db-password', 'platform_token', 'access_token'],
+                   lambda m: contains(t, m)) AS markers,
+       len(list_filter(['authorization:', 'bearer ', 'db_password', 'db-password', 'platform_token', 'access_token'],
+                       lambda m: contains(t, m))) = 0 AS passed
+FROM a
+"""
+
+TOOL_TIMELINE_SQL = """
+WITH e AS (SELECT *, CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN json_keys(props) END AS k
+           FROM events)
+SELECT event_id, user_id, ts, event_type,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) AS seq,
+       k IS NOT NULL AS is_json,
+       list_sort(list_distinct(list_filter(k, lambda x: NOT regexp_matches(lower(x),
+                 'authorization|token|secret|password|credential|header')))) AS safe_keys,
+       CASE WHEN k IS NULL THEN 0 ELSE len(list_filter(list_distinct(k), lambda x: regexp_matches(lower(x),
+                 'authorization|token|secret|password|credential|header'))) END AS dropped_keys
+FROM e
+"""
