@@ -102,7 +102,8 @@ def bm25_search_df(docs: DataFrame, queries: DataFrame, k: int = SEARCH_K, k1: f
     contrib = (qterms.join(idf, "term").join(post, "term").join(norm, "id")
                .select("qid", "id", (F.col("idf") * F.col("tf") * F.lit(k1 + 1.0) / (F.col("tf") + F.col("kn")))
                        .alias("s")))
-    scores = contrib.groupBy("qid", "id").agg(F.sum("s").alias("score")).filter(F.col("score") > 0)
+    # rounded before ranking, so that equal scores summed in another order still tie
+    scores = contrib.groupBy("qid", "id").agg(F.round(F.sum("s"), 9).alias("score")).filter(F.col("score") > 0)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("id").asc())
     top = scores.withColumn("hit_rank", F.row_number().over(w)).filter(F.col("hit_rank") <= k)
     return top.select(F.col("qid").alias(query_id), F.col("id").alias("doc_id"), "score",
@@ -299,7 +300,7 @@ st AS (SELECT count(*) AS n, avg(len) AS avglen FROM lens),
 idf AS (SELECT term, ln(1 + (st.n - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM post, st GROUP BY term, st.n),
 q AS (SELECT DISTINCT item_id, lower(unnest(regexp_extract_all(text, '[\\pL\\pN]+'))) AS term FROM benchmark),
 sc AS (SELECT q.item_id, p.doc_id,
-              sum(idf.idf * p.tf * 2.2 / (p.tf + 1.2 * (1 - 0.75 + 0.75 * lens.len / st.avglen))) AS score
+              round(sum(idf.idf * p.tf * 2.2 / (p.tf + 1.2 * (1 - 0.75 + 0.75 * lens.len / st.avglen))), 9) AS score
        FROM q JOIN idf USING (term) JOIN post p USING (term) JOIN lens USING (doc_id), st
        GROUP BY 1, 2 HAVING score > 0)
 SELECT item_id, doc_id, score, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS hit_rank

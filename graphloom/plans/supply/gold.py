@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from graphloom.plans.supply.clean import apply_supplier_batch, clean_feed
+from graphloom.plans.supply.clean import (CLEAN_BOM_SQL, CLEAN_FACILITIES_SQL, CLEAN_PARTS_SQL,
+                                          CLEAN_PURCHASE_ORDERS_SQL, CLEAN_SHIPMENTS_SQL, SUPPLIER_MASTER_SQL,
+                                          apply_supplier_batch, clean_feed)
 from graphloom.sources.tables import read_table, write_named
 
 # Date the open-order ages, overdue flags and ETAs are measured at; purchase
@@ -252,9 +254,6 @@ def top_assembly_costs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
 
-from graphloom.plans.supply.clean import (CLEAN_BOM_SQL, CLEAN_FACILITIES_SQL, CLEAN_PARTS_SQL,  # noqa: E402
-                                          CLEAN_PURCHASE_ORDERS_SQL, CLEAN_SHIPMENTS_SQL, SUPPLIER_MASTER_SQL)
-
 _CLEAN = (f"m AS ({SUPPLIER_MASTER_SQL}), po AS ({CLEAN_PURCHASE_ORDERS_SQL}), sh AS ({CLEAN_SHIPMENTS_SQL}), "
           f"fa AS ({CLEAN_FACILITIES_SQL}), pa AS ({CLEAN_PARTS_SQL}), bo AS ({CLEAN_BOM_SQL})")
 
