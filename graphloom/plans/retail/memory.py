@@ -40,7 +40,10 @@ def json_object_keys_strict(c: F.Column) -> F.Column:
 def tool_timeline_df(events: DataFrame) -> DataFrame:
     """Events numbered per user by time, with JSON keys parsed and secret-like keys dropped."""
     keys = json_object_keys_strict(F.col("props"))
-    w = Window.partitionBy("user_id").orderBy(F.col("ts").asc(), F.col("event_id").asc())
+    # events without a time go last; repeated event ids are ordered by their other columns
+    w = Window.partitionBy("user_id").orderBy(
+        F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), F.col("event_type").asc_nulls_last(),
+        F.col("value").asc_nulls_last(), F.col("props").asc_nulls_last())
 
     def secret(k):
         low = F.lower(k)
@@ -49,7 +52,8 @@ def tool_timeline_df(events: DataFrame) -> DataFrame:
             cond = cond | low.contains(m)
         return cond
 
-    parsed = events.select("event_id", "user_id", "ts", "event_type", F.array_distinct(keys).alias("keys"))
+    parsed = events.select("event_id", "user_id", "ts", "event_type", "value", "props",
+                           F.array_distinct(keys).alias("keys"))
     return parsed.select(
         "event_id", "user_id", "ts", "event_type", F.row_number().over(w).cast("bigint").alias("seq"),
         F.col("keys").isNotNull().alias("is_json"),
@@ -107,7 +111,8 @@ TOOL_TIMELINE_SQL = """
 WITH e AS (SELECT *, CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN json_keys(props) END AS k
            FROM events)
 SELECT event_id, user_id, ts, event_type,
-       row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) AS seq,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id NULLS LAST, event_type NULLS LAST,
+                          value NULLS LAST, props NULLS LAST) AS seq,
        k IS NOT NULL AS is_json,
        list_sort(list_distinct(list_filter(k, lambda x: NOT regexp_matches(lower(x),
                  'authorization|token|secret|password|credential|header')))) AS safe_keys,

@@ -81,6 +81,8 @@ def mismatches(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-
     s = sorted(spark_rows, key=lambda r: [str(x) if isinstance(x, float) else repr(x) for x in r])
     d = sorted(duck_rows, key=lambda r: [str(x) if isinstance(x, float) else repr(x) for x in r])
     bad = [(a, b) for a, b in zip(s, d) if not _close(a, b, rel)]
+    if bad and len(s) > 3000:
+        return bad[:limit]
     if bad:
         # float keys may sort differently; fall back to greedy matching
         pool = list(d)
