@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SMALL = 50_000
 
@@ -97,3 +98,30 @@ def top_n(df: DataFrame, key: str, tiebreak: str, n: int) -> DataFrame:
     ties = neg.filter(F.col("_neg") == F.lit(v))
     t = kth_smallest(ties, tiebreak, need)
     return above.unionByName(ties.filter(F.col(tiebreak) <= F.lit(t))).drop("_neg")
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: str) -> DataFrame:
+    """``row_number()`` within each group, without sorting a whole group in one task.
+
+    A window partitioned by the group sends every row of a group to one task,
+    so one huge group is one huge sort. Here rows are sorted globally by
+    ``(group, order)`` with a range-partitioned sort that spreads any group over
+    many tasks; a row's global position is its partition's start (a running sum
+    over per-partition counts, one row per partition) plus its place in the
+    partition, and the rank is that position minus the group's first position,
+    plus one. ``order_cols`` must break all ties (end with a unique key); group
+    keys must be non-NULL.
+    """
+    from graphloom.operators.loop import cut
+
+    keys = [F.col(c).asc() for c in group_cols] + list(order_cols)
+    placed = cut(df.orderBy(*keys).select("*", F.spark_partition_id().alias("_pid"),
+                                          F.monotonically_increasing_id().alias("_mid")))
+    parts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_pid", "_base", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    pos = placed.join(F.broadcast(parts), "_pid").withColumn(
+        "_g", F.col("_start") + F.col("_mid") - F.col("_base"))
+    first = pos.groupBy(*group_cols).agg(F.min("_g").alias("_g0"))
+    return (pos.join(first, group_cols).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
+            .drop("_pid", "_mid", "_base", "_start", "_g", "_g0"))

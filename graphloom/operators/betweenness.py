@@ -26,43 +26,52 @@ def sample_sources(nodes: DataFrame, n: int, seed: int = 42, id_col: str = "id")
     return nodes.select(F.col(id_col).alias("source"), key.alias("k")).orderBy("k", "source").limit(n).select("source")
 
 
-def _batch(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    level = sources.select("source", F.col("source").alias("node"), F.lit(1.0).alias("sigma"))
-    level = cut(level)
+def _batch(arcs: DataFrame, sources: DataFrame, undirected: bool) -> DataFrame:
+    level = cut(sources.select("source", F.col("source").alias("node"), F.lit(1.0).alias("sigma")))
     levels = [level]
     visited = level.select("source", "node")
     while True:
+        # on a symmetric graph the neighbours of level d lie in levels d-1, d and d+1, so only the
+        # last two levels can hold an already visited node; otherwise every earlier level can
+        seen = (levels[-1].select("source", "node") if len(levels) == 1 else
+                levels[-1].select("source", "node").unionByName(levels[-2].select("source", "node"))) \
+            if undirected else visited
+        # sum path counts per (source, node) first: the partial aggregate shrinks the
+        # expansion before it is shuffled; only then drop nodes already seen
         nxt = (levels[-1].join(arcs.withColumnRenamed("src", "node"), "node")
-               .select("source", F.col("dst").alias("node"), "sigma")
-               .join(visited, ["source", "node"], "left_anti")
-               .groupBy("source", "node").agg(F.sum("sigma").alias("sigma")))
+               .groupBy("source", F.col("dst").alias("node")).agg(F.sum("sigma").alias("sigma"))
+               .join(seen, ["source", "node"], "left_anti"))
         nxt = cut(nxt)
         if nxt.limit(1).count() == 0:
             break
         levels.append(nxt)
-        visited = cut(visited.unionByName(nxt.select("source", "node")))
-    total = None
+        if not undirected:
+            visited = cut(visited.unionByName(nxt.select("source", "node")))
+    partials = []
     delta_next = levels[-1].select("source", "node", "sigma", F.lit(0.0).alias("delta"))
     for d in range(len(levels) - 2, -1, -1):
-        succ = delta_next.select("source", F.col("node").alias("dst"), F.col("sigma").alias("sw"),
-                                 F.col("delta").alias("dw"))
-        contrib = (levels[d].join(arcs.withColumnRenamed("src", "node"), "node")
-                   .join(succ, ["source", "dst"])
-                   .groupBy("source", "node")
-                   .agg(F.sum(F.col("sigma") / F.col("sw") * (1.0 + F.col("dw"))).alias("delta")))
+        succ = delta_next.select("source", F.col("node").alias("dst"),
+                                 ((F.lit(1.0) + F.col("delta")) / F.col("sigma")).alias("w"))
+        # expand from the successors back along the arcs (the graph is walked in reverse),
+        # aggregate per (source, node), and keep the nodes of level d
+        back = arcs.select(F.col("dst").alias("w_node"), F.col("src").alias("node"))
+        contrib = (succ.withColumnRenamed("dst", "w_node").join(back, "w_node")
+                   .groupBy("source", "node").agg(F.sum("w").alias("acc")))
         cur = (levels[d].join(contrib, ["source", "node"], "left")
-               .select("source", "node", "sigma", F.coalesce("delta", F.lit(0.0)).alias("delta")))
+               .select("source", "node", "sigma", (F.col("sigma") * F.coalesce("acc", F.lit(0.0))).alias("delta")))
         cur = cut(cur)
-        part = cur.filter(F.col("node") != F.col("source")).groupBy("node").agg(F.sum("delta").alias("bc"))
-        total = part if total is None else total.unionByName(part)
+        partials.append(cur.filter(F.col("node") != F.col("source")).select("node", F.col("delta").alias("bc")))
         delta_next = cur
-    if total is None:
+    if not partials:
         return sources.select(F.col("source").alias("node"), F.lit(0.0).alias("bc")).limit(0)
-    return cut(total.groupBy("node").agg(F.sum("bc").alias("bc")))
+    acc = partials[0]
+    for p in partials[1:]:
+        acc = acc.unionByName(p)
+    return cut(acc.groupBy("node").agg(F.sum("bc").alias("bc")))
 
 
 def betweenness(nodes: DataFrame, arcs: DataFrame, sources: DataFrame | None = None, undirected: bool = True,
-                batch_size: int = 250, id_col: str = "id") -> DataFrame:
+                batch_size: int = 500, id_col: str = "id") -> DataFrame:
     """Betweenness of every node; ``arcs(src, dst)`` distinct and, if undirected, symmetric.
 
     ``sources`` (column ``source``) defaults to every node, giving the exact
@@ -76,7 +85,8 @@ def betweenness(nodes: DataFrame, arcs: DataFrame, sources: DataFrame | None = N
     n_src = src.count()
     n_batches = max(1, -(-n_src // batch_size))
     src = src.withColumn("batch", F.pmod(F.xxhash64("source"), F.lit(n_batches)))
-    parts = [_batch(a, src.filter(F.col("batch") == b).select("source")) for b in range(n_batches)] if n_src else []
+    parts = ([_batch(a, src.filter(F.col("batch") == b).select("source"), undirected) for b in range(n_batches)]
+             if n_src else [])
     scale = 0.5 if undirected else 1.0
     if parts:
         acc = parts[0]

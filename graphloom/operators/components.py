@@ -33,6 +33,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(centre).filter(F.col("u") != F.col("v")).distinct()
 
 
+def _signature(e: DataFrame) -> tuple:
+    """Row count and order-free checksums of a distinct edge set: one aggregate, no shuffle of the edges.
+
+    Both rules only ever replace an edge by edges to smaller ids, so the edge set
+    stops changing exactly when these stop changing.
+    """
+    h = F.xxhash64("u", "v")
+    row = e.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)")), F.sum(F.xxhash64(F.lit(7), "u", "v")
+                                                                        .cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def connected_components(nodes: DataFrame, edges_df: DataFrame, id_col: str = "id",
                          src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """``(id, component)``: component is the smallest id reachable ignoring direction.
@@ -43,12 +55,14 @@ def connected_components(nodes: DataFrame, edges_df: DataFrame, id_col: str = "i
          .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = cut(e)
+    sig = _signature(e)
     for _ in range(max_rounds):
         nxt = cut(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        nsig = _signature(nxt)
         e = nxt
-        if changed == 0:
+        if nsig == sig:
             break
+        sig = nsig
     # at convergence every non-centre node u has the single edge (u, centre)
     label = _both_ways(e).groupBy("u").agg(F.min("v").alias("m"))
     ids = nodes.select(F.col(id_col).alias("u")).distinct()

@@ -217,13 +217,15 @@ def counterparty_concentration_df(transfers: DataFrame) -> DataFrame:
     """Per sender: share to its top three and five receivers, and volume in repeated pairs."""
     pair = transfers.groupBy("src_account_id", "dst_account_id").agg(F.sum("amount").alias("amt"),
                                                                       F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("src_account_id").orderBy(F.col("amt").desc(), F.col("dst_account_id").asc())
-    ranked = pair.withColumn("r", F.row_number().over(w))
-    agg = ranked.groupBy("src_account_id").agg(
+    totals = pair.groupBy("src_account_id").agg(
         F.sum("amt").alias("total_sent"), F.count(F.lit(1)).alias("counterparties"),
-        F.sum(F.when(F.col("r") <= 3, F.col("amt")).otherwise(0.0)).alias("t3"),
-        F.sum(F.when(F.col("r") <= 5, F.col("amt")).otherwise(0.0)).alias("t5"),
         F.sum(F.when(F.col("n") >= 5, F.col("amt")).otherwise(0.0)).alias("repeated_pair_volume"))
+    # only the five largest receivers per sender are ranked: a filtered row_number, limited per task
+    w = Window.partitionBy("src_account_id").orderBy(F.col("amt").desc(), F.col("dst_account_id").asc())
+    top = (pair.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= 5)
+           .groupBy("src_account_id").agg(F.sum(F.when(F.col("r") <= 3, F.col("amt")).otherwise(0.0)).alias("t3"),
+                                          F.sum("amt").alias("t5")))
+    agg = totals.join(top, "src_account_id")
     return agg.select("src_account_id", "total_sent", F.col("counterparties").cast("bigint"),
                       F.when(F.col("total_sent") != 0, F.col("t3") / F.col("total_sent")).alias("top3_share"),
                       F.when(F.col("total_sent") != 0, F.col("t5") / F.col("total_sent")).alias("top5_share"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
+from graphloom.functions.ranking import rank_within
 from graphloom.operators.betweenness import betweenness, sample_sources
 from graphloom.operators.graph import undirected_pairs
 from graphloom.operators.loop import cut
@@ -158,10 +159,13 @@ def gold_accounts_df(accounts: DataFrame, risk: DataFrame, max_sim: DataFrame, a
         base = base.withColumn("betweenness_centrality", F.lit(None).cast("double"))
     stats = (base.filter(F.col("community_id").isNotNull()).groupBy("community_id")
              .agg(F.count(F.lit(1)).alias("community_size"), F.avg("risk_score").alias("community_avg_risk_score")))
-    w = Window.partitionBy("community_id").orderBy(F.col("similarity_score").desc(), F.col("risk_score").desc(),
-                                                   F.col("account_id").asc())
-    ranked = base.join(stats, "community_id", "left").withColumn(
-        "community_risk_rank", F.when(F.col("community_id").isNotNull(), F.row_number().over(w)))
+    # rank inside each community with a distributed sort, so one huge community is not one task
+    with_stats = base.join(stats, "community_id", "left")
+    in_comm = rank_within(with_stats.filter(F.col("community_id").isNotNull()), ["community_id"],
+                          [F.col("similarity_score").desc(), F.col("risk_score").desc(), F.col("account_id").asc()],
+                          "community_risk_rank")
+    ranked = in_comm.unionByName(with_stats.filter(F.col("community_id").isNull())
+                                 .withColumn("community_risk_rank", F.lit(None).cast("int")))
     ring = (F.col("community_id").isNotNull() & F.col("community_size").between(RING_MIN_SIZE, RING_MAX_SIZE)
             & (F.col("community_avg_risk_score") > RING_MIN_MEAN_RISK))
     out = ranked.withColumn("is_ring_community", F.coalesce(ring, F.lit(False))).withColumn(
@@ -337,10 +341,14 @@ def ring_detail_df(members: DataFrame, rings: DataFrame, risk: DataFrame, edges:
     ins = internal.groupBy(F.col("dst_account_id").alias("account_id")).agg(F.count(F.lit(1)).alias("i"))
     j = m.join(mx, "community_id").join(outs, "account_id", "left").join(ins, "account_id", "left")
     if bc is not None:
-        j = j.join(bc, "account_id", "left")
+        # top three per community: a filtered row_number, limited per task before the shuffle
         w = Window.partitionBy("community_id").orderBy(F.col("betweenness_centrality").desc_nulls_last(),
                                                        F.col("account_id").asc())
-        hub = F.row_number().over(w) <= 3
+        hubs = (m.select("community_id", "account_id").join(bc, "account_id", "left")
+                .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 3)
+                .select("account_id", F.lit(True).alias("_hub")))
+        j = j.join(hubs, "account_id", "left")
+        hub = F.coalesce(F.col("_hub"), F.lit(False))
     else:
         hub = F.lit(None).cast("boolean")
     ratio = F.when(F.col("mx") > 0, F.col("risk_score") / F.col("mx"))
