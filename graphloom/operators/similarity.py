@@ -69,14 +69,15 @@ def top_k_overlap(memberships: DataFrame, k: int = 10, measure: str = "jaccard",
     # light side: exact overlap for every pair sharing a light item
     la = light.withColumnRenamed("node", "a")
     lb = light.withColumnRenamed("node", "b")
-    li = la.join(lb, "item").filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(
+    # each unordered pair is counted once (a < b) and mirrored afterwards: half the join output
+    li = la.join(lb, "item").filter(F.col("a") < F.col("b")).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("li"))
     na = nodes.select(F.col("node").alias("a"), F.col("deg").alias("da"), F.col("H").alias("Ha"))
     nb = nodes.select(F.col("node").alias("b"), F.col("deg").alias("db"), F.col("H").alias("Hb"))
-    light_pairs = li.join(na, "a").join(nb, "b").select(
+    half = cut(li.join(na, "a").join(nb, "b").select(
         "a", "b", _score(F.col("li") + F.size(F.array_intersect("Ha", "Hb")), F.col("da"), F.col("db"),
-                         measure).alias("score"))
-    light_pairs = cut(light_pairs)
+                         measure).alias("score")))
+    light_pairs = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"))
     n_light = light_pairs.groupBy("a").agg(F.count(F.lit(1)).alias("L"))
 
     # heavy-only side, class by class
@@ -148,7 +149,8 @@ def shared_partner_counts(memberships: DataFrame, heavy_threshold: int = DEFAULT
              .groupBy("sa").agg(F.sum("n").alias("heavy_reach")))
     la = light.withColumnRenamed("node", "a")
     lb = light.withColumnRenamed("node", "b")
-    lp = la.join(lb, "item").filter(F.col("a") != F.col("b")).select("a", "b").distinct()
+    half = cut(la.join(lb, "item").filter(F.col("a") < F.col("b")).select("a", "b").distinct())
+    lp = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b")))
     sa = sig.select(F.col("node").alias("a"), F.col("S").alias("Sa"))
     sb = sig.select(F.col("node").alias("b"), F.col("S").alias("Sb"))
     extra = (lp.join(sa, "a").join(sb, "b").filter(~F.arrays_overlap("Sa", "Sb"))
@@ -159,3 +161,40 @@ def shared_partner_counts(memberships: DataFrame, heavy_threshold: int = DEFAULT
                    (F.when(F.size("S") > 0, F.coalesce("heavy_reach", F.lit(0)) - 1).otherwise(0)
                     + F.coalesce("extra", F.lit(0))).cast("bigint").alias("partners")))
     return out
+
+
+def top_k_shared_small_sets(memberships: DataFrame, k: int = 10, max_items: int = 8, node: str = "node",
+                            item: str = "item") -> DataFrame:
+    """Per node, the ``k`` others sharing the most items, for nodes with few items each (exact).
+
+    For a node ``p`` and any other node ``q``, the shared items form a subset
+    ``S`` of ``p``'s items, and every node holding ``S`` shares at least ``|S|``
+    items with ``p``. So if ``q`` is not among the ``k + 1`` smallest ids holding
+    ``S``, at least ``k`` other nodes rank ahead of it. Listing, for every
+    non-empty subset of every node's items, the ``k + 1`` smallest ids holding
+    it therefore yields every true top-``k`` partner; the cost is linear in the
+    nodes (``2**items`` keys each) and a hot subset sends at most ``k + 1`` rows
+    per task through the shuffle. Ties go to the smaller other id. Returns
+    ``(node, other, score, rank)`` with ``score`` the shared count.
+    """
+    m = memberships.select(F.col(node).alias("node"), F.col(item).alias("item")).dropna().distinct()
+    sets = m.groupBy("node").agg(F.array_sort(F.collect_list("item")).alias("S"))
+    largest = sets.agg(F.max(F.size("S"))).first()[0] or 0
+    if largest > max_items:
+        return top_k_overlap(memberships, k=k, measure="shared", node=node, item=item)
+    sets = cut(sets)
+    # every non-empty subset of S, one per bit mask 1 .. 2**|S| - 1
+    subsets = sets.select("node", F.explode(F.expr(
+        "transform(sequence(1, shiftleft(1, size(S)) - 1), "
+        "mask -> filter(S, (x, i) -> (shiftright(mask, i) & 1) = 1))")).alias("key"))
+    w = Window.partitionBy("key").orderBy(F.col("node").asc())
+    holders = (subsets.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k + 1)
+               .select("key", F.col("node").alias("other")))
+    cand = (subsets.join(holders, "key").filter(F.col("node") != F.col("other"))
+            .select("node", "other").distinct())
+    scored = (cand.join(sets.select("node", F.col("S").alias("Sa")), "node")
+              .join(sets.select(F.col("node").alias("other"), F.col("S").alias("Sb")), "other")
+              .select("node", "other", F.size(F.array_intersect("Sa", "Sb")).cast("double").alias("score")))
+    ranked = scored.withColumn("rank", F.row_number().over(
+        Window.partitionBy("node").orderBy(F.col("score").desc(), F.col("other").asc()))).filter(F.col("rank") <= k)
+    return ranked.select("node", "other", "score", F.col("rank").cast("int"))

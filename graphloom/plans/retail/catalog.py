@@ -5,7 +5,8 @@ Products come from the ``part`` table: ``product_id = p_partkey``, name
 ``p_type`` and brand ``p_brand``. The product graph has IN_CATEGORY and
 MADE_BY edges; catalogue search is a substring match on the product name,
 and related products are found by counting shared category, brand and size
-links.
+links (exactly, through the subsets of each product's three links, never through
+all pairs of a category).
 
 Substring search avoids a cross join of queries and products: every product
 name is cut into its 1-, 2- and 3-character grams (a linear number of rows),
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from graphloom.functions.exprs import strip_ws
-from graphloom.operators.similarity import top_k_overlap
+from graphloom.operators.similarity import top_k_shared_small_sets
 from graphloom.sources.tables import read_table, write_named
 
 SEARCH_TOP_K = 10
@@ -117,7 +118,8 @@ def related_products_df(products: DataFrame, k: int = RELATED_TOP_K) -> DataFram
              .unionByName(products.select("product_id",
                                           F.concat(F.lit("size\u0001"), F.col("size").cast("string")).alias("item"))))
     links = links.filter(F.col("item").isNotNull())
-    top = top_k_overlap(links.select(F.col("product_id").alias("node"), "item"), k=k, measure="shared")
+    # a product has at most three links, so the subset method is exact and linear
+    top = top_k_shared_small_sets(links.select(F.col("product_id").alias("node"), "item"), k=k)
     return top.select(F.col("node").alias("product_id"), F.col("other").alias("related_id"),
                       F.col("score").cast("bigint").alias("shared"), F.col("rank").cast("int").alias("rel_rank"))
 

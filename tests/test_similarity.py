@@ -70,3 +70,20 @@ def test_shared_partner_counts_matches_brute_force(spark):
         sets.setdefault(n, set()).add(i)
     want = {a: sum(1 for b in sets if b != a and sets[a] & sets[b]) for a in sets}
     assert got == want
+
+
+def test_small_set_top_k_matches_brute_force(spark):
+    from graphloom.operators.similarity import top_k_shared_small_sets
+    rng = random.Random(13)
+    rows = []
+    for node in range(300):
+        rows += [(node, f"c{rng.randrange(3)}"), (node, f"b{rng.randrange(6)}")]
+        if rng.random() < 0.8:
+            rows.append((node, f"s{rng.randrange(10)}"))
+    df = spark.createDataFrame(rows, "node long, item string")
+    got = {}
+    for r in top_k_shared_small_sets(df, k=5).collect():
+        got.setdefault(r["node"], []).append((r["rank"], r["other"], r["score"]))
+    want = _brute_top_k(rows, 5, "shared", 1)
+    for a, lst in want.items():
+        assert [(b, s) for _, b, s in sorted(got.get(a, []))] == [(b, s) for b, s in lst]
