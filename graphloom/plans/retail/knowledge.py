@@ -238,6 +238,42 @@ def embed_df(df: DataFrame, text_col: str, key_cols: list[str], model: Callable
     return df.select(*key_cols, text_col).mapInPandas(run, schema)
 
 
+# --------------------------------------------------------------------------- hybrid retrieval
+
+def hybrid_search_df(docs: DataFrame, doc_vectors: DataFrame, queries: DataFrame, query_vectors: DataFrame,
+                     k: int = 5, overfetch: int = 2) -> DataFrame:
+    """Fuse keyword and vector hits per query.
+
+    Each side fetches ``overfetch * k`` documents, divides its scores by the
+    query's best score on that side, and the two are fused by the larger value
+    per document; a query with no keyword hit keeps its vector hits. Vector
+    scores are ``(1 + cosine) / 2``. ``doc_vectors(doc_id, vector)`` and
+    ``query_vectors(item_id, vector)``. Returns ``(item_id, doc_id, score,
+    keyword_score, vector_score, hit_rank)``.
+    """
+    n = overfetch * k
+    kw = bm25_search_df(docs, queries, k=n).select("item_id", "doc_id", F.col("score").alias("s"))
+    vec = cosine_top_k(doc_vectors.select(F.col("doc_id").alias("id"), F.col("vector").alias("vec")),
+                       query_vectors.select(F.col("item_id").alias("qid"), F.col("vector").alias("vec")),
+                       k=n, exclude_self=False)
+    vec = vec.select(F.col("qid").alias("item_id"), F.col("id").alias("doc_id"),
+                     ((F.lit(1.0) + F.col("cosine")) / 2.0).alias("s"))
+
+    def scaled(df: DataFrame, name: str) -> DataFrame:
+        best = df.groupBy("item_id").agg(F.max("s").alias("m"))
+        return df.join(best, "item_id").select("item_id", "doc_id",
+                                               F.when(F.col("m") > 0, F.col("s") / F.col("m")).otherwise(0.0)
+                                               .alias(name))
+
+    both = scaled(kw, "keyword_score").join(scaled(vec, "vector_score"), ["item_id", "doc_id"], "full")
+    fused = both.select("item_id", "doc_id", "keyword_score", "vector_score",
+                        F.round(F.greatest(F.coalesce("keyword_score", F.lit(0.0)),
+                                           F.coalesce("vector_score", F.lit(0.0))), 9).alias("score"))
+    w = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    return (fused.withColumn("hit_rank", F.row_number().over(w)).filter(F.col("hit_rank") <= k)
+            .select("item_id", "doc_id", "score", "keyword_score", "vector_score", F.col("hit_rank").cast("int")))
+
+
 # --------------------------------------------------------------------------- queries
 
 def assemble_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,3 +342,34 @@ sc AS (SELECT q.item_id, p.doc_id,
 SELECT item_id, doc_id, score, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS hit_rank
 FROM sc QUALIFY hit_rank <= 10
 """
+
+
+def embed_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors for document chunks and for product ``name: description`` texts, in batches.
+
+    The product description is its type (the catalogue's only descriptive
+    text). Without a supplied model the hashed bag-of-words embedder runs.
+    Returns ``(kind, id, chunk_index, vector)``.
+    """
+    chunks = chunk_documents_df(assemble_documents_df(read_table(spark, base_dir, "documents")))
+    cv = embed_df(chunks, "chunk_text", ["doc_id", "chunk_index"]).select(
+        F.lit("chunk").alias("kind"), F.col("doc_id").alias("id"), "chunk_index", "vector")
+    part = read_table(spark, base_dir, "part").select(
+        F.col("p_partkey").alias("id"), F.concat_ws(": ", F.col("p_name"), F.col("p_type")).alias("text"))
+    pv = embed_df(part, "text", ["id"]).select(F.lit("product").alias("kind"), "id",
+                                              F.lit(None).cast("int").alias("chunk_index"), "vector")
+    return cv.unionByName(pv)
+
+
+def hybrid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five documents per benchmark passage by fused keyword and vector scores.
+
+    Documents and passages are embedded with the same model (hashed
+    bag-of-words by default), so both sides live in one vector space.
+    """
+    docs = assemble_documents_df(read_table(spark, base_dir, "documents"))
+    queries = read_table(spark, base_dir, "benchmark")
+    dv = embed_df(docs, "text", ["doc_id"])
+    qv = embed_df(queries, "text", ["item_id"])
+    return hybrid_search_df(docs, dv.filter(F.col("vector").isNotNull()), queries,
+                            qv.filter(F.col("vector").isNotNull()))

@@ -130,3 +130,18 @@ def test_chunk_rejects_bad_overlap(spark, overlap):
     docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
     with pytest.raises(ValueError):
         chunk_documents_df(docs, size=1000, overlap=overlap)
+
+
+def test_hybrid_search_fuses_by_max_and_keeps_vector_hits(spark):
+    from graphloom.plans.retail.knowledge import hybrid_search_df
+    docs = spark.createDataFrame([(1, "apple pie"), (2, "banana bread"), (3, "cherry tart")],
+                                 "doc_id long, text string")
+    queries = spark.createDataFrame([(10, "apple"), (11, "zzz")], "item_id long, text string")
+    dv = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.6, 0.8])], "doc_id long, vector array<float>")
+    qv = spark.createDataFrame([(10, [0.0, 1.0]), (11, [1.0, 0.0])], "item_id long, vector array<float>")
+    rows = {(r["item_id"], r["doc_id"]): r for r in hybrid_search_df(docs, dv, queries, qv, k=2).collect()}
+    # query 10: keyword hit doc 1 scales to 1.0, vector best doc 2 scales to 1.0; tie broken by doc id
+    assert rows[(10, 1)]["hit_rank"] == 1 and rows[(10, 2)]["hit_rank"] == 2
+    assert rows[(10, 1)]["score"] == pytest.approx(1.0) and rows[(10, 2)]["score"] == pytest.approx(1.0)
+    # query 11 has no keyword hit but keeps its vector hits
+    assert rows[(11, 1)]["hit_rank"] == 1 and rows[(11, 1)]["keyword_score"] is None
