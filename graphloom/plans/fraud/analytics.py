@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from graphloom.functions.ranking import sum_of_largest
+from graphloom.functions.ranking import rank_within, sum_of_largest
 from graphloom.operators.loop import cut
 from graphloom.operators.similarity import shared_partner_counts
 from graphloom.plans.fraud.gold import FraudData
@@ -57,12 +57,13 @@ def flow_split_df(members: DataFrame, transfers: DataFrame) -> DataFrame:
                         "src_account_id", "left")
          .join(members.select(F.col("account_id").alias("dst_account_id"), F.col("community_id").alias("cd")),
                "dst_account_id", "left"))
-    same = F.col("cs").isNotNull() & (F.col("cs") == F.col("cd"))
+    # a receiver without a community is outside the sender's community
+    same = F.coalesce(F.col("cs") == F.col("cd"), F.lit(False))
     out_rows = t.filter(F.col("cs").isNotNull()).select(
         F.col("cs").alias("community_id"),
         F.when(same, F.col("amount")).otherwise(0.0).alias("internal"),
         F.when(~same, F.col("amount")).otherwise(0.0).alias("outbound"), F.lit(0.0).alias("inbound"))
-    in_rows = t.filter(F.col("cd").isNotNull() & ~F.coalesce(same, F.lit(False))).select(
+    in_rows = t.filter(F.col("cd").isNotNull() & ~same).select(
         F.col("cd").alias("community_id"), F.lit(0.0).alias("internal"), F.lit(0.0).alias("outbound"),
         F.col("amount").alias("inbound"))
     agg = out_rows.unionByName(in_rows).groupBy("community_id").agg(
@@ -125,29 +126,19 @@ def merchant_favorites_df(clean_payments: DataFrame, merchants: DataFrame, gold:
     agg = visits.groupBy("merchant_id").agg(
         F.count_if(F.coalesce(F.col("is_ring_community"), F.lit(False))).alias("ring_visitors"),
         F.count(F.lit(1)).alias("all_visitors"))
-    ring_top = (agg.filter(F.col("ring_visitors") > 0)
-                .orderBy(F.col("ring_visitors").desc(), F.col("merchant_id").asc()).limit(k)
-                .select("merchant_id"))
-    all_top = agg.orderBy(F.col("all_visitors").desc(), F.col("merchant_id").asc()).limit(k).select("merchant_id")
-    chosen = ring_top.unionByName(all_top).distinct()
-    # a chosen merchant's rank in the other list may exceed k: count the
-    # merchants ahead of it (at most 2k chosen rows meet every merchant once)
-    ahead_r = agg.filter(F.col("ring_visitors") > 0).select(F.col("merchant_id").alias("m2"),
-                                                            F.col("ring_visitors").alias("rv2"))
-    ahead_a = agg.select(F.col("merchant_id").alias("m3"), F.col("all_visitors").alias("av2"))
-    c = chosen.join(agg, "merchant_id")
-    rr = (c.filter(F.col("ring_visitors") > 0).join(ahead_r, (F.col("rv2") > F.col("ring_visitors"))
-                                                    | ((F.col("rv2") == F.col("ring_visitors")) & (F.col("m2") < F.col("merchant_id"))))
-          .groupBy("merchant_id").agg(F.count(F.lit(1)).alias("ahead_r")))
-    ra = (c.join(ahead_a, (F.col("av2") > F.col("all_visitors"))
-                 | ((F.col("av2") == F.col("all_visitors")) & (F.col("m3") < F.col("merchant_id"))))
-          .groupBy("merchant_id").agg(F.count(F.lit(1)).alias("ahead_a")))
-    j = c.join(rr, "merchant_id", "left").join(ra, "merchant_id", "left").join(
-        merchants.select("merchant_id", "category"), "merchant_id", "left")
+    # global ranks by a distributed sort (no single-task ordering, no pairwise comparison)
+    one = F.lit(0).alias("_all")
+    ring_rank = rank_within(agg.filter(F.col("ring_visitors") > 0).select("merchant_id", "ring_visitors", one),
+                            ["_all"], [F.col("ring_visitors").desc(), F.col("merchant_id").asc()], "ring_rank")
+    all_rank = rank_within(agg.select("merchant_id", "all_visitors", one), ["_all"],
+                           [F.col("all_visitors").desc(), F.col("merchant_id").asc()], "all_rank")
+    j = (agg.join(ring_rank.select("merchant_id", "ring_rank"), "merchant_id", "left")
+         .join(all_rank.select("merchant_id", "all_rank"), "merchant_id", "left")
+         .filter((F.col("ring_rank") <= k) | (F.col("all_rank") <= k))
+         .join(merchants.select("merchant_id", "category"), "merchant_id", "left"))
     return j.select("merchant_id", "category", F.col("ring_visitors").cast("bigint"),
-                    F.col("all_visitors").cast("bigint"),
-                    F.when(F.col("ring_visitors") > 0, F.coalesce("ahead_r", F.lit(0)) + 1).cast("int").alias("ring_rank"),
-                    (F.coalesce("ahead_a", F.lit(0)) + 1).cast("int").alias("all_rank"))
+                    F.col("all_visitors").cast("bigint"), F.col("ring_rank").cast("int"),
+                    F.col("all_rank").cast("int"))
 
 
 def merchant_lift_df(clean_payments: DataFrame, gold: DataFrame) -> DataFrame:
