@@ -70,6 +70,31 @@ def response_leak_check_df(conversations: DataFrame) -> DataFrame:
         "conv_id", "turn", markers.alias("markers"), (F.size(markers) == 0).alias("passed"))
 
 
+PREFERENCE_LIMIT = 20
+
+
+def store_preferences(store: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Upsert ``updates(user_id, pref_type, pref_value, stored_at)`` by ``(user_id, pref_type)``.
+
+    The row with the latest ``stored_at`` wins (ties: the larger value text), so
+    batches may be applied in any order. The result is the next snapshot.
+    """
+    cols = ["user_id", "pref_type", "pref_value", "stored_at"]
+    rows = updates.select(*cols) if store is None else store.select(*cols).unionByName(updates.select(*cols))
+    best = rows.groupBy("user_id", "pref_type").agg(
+        F.max_by(F.struct("pref_value", "stored_at"), F.struct("stored_at", "pref_value")).alias("b"))
+    return best.select("user_id", "pref_type", F.col("b.pref_value").alias("pref_value"),
+                       F.col("b.stored_at").alias("stored_at"))
+
+
+def user_preferences_df(store: DataFrame, limit: int = PREFERENCE_LIMIT) -> DataFrame:
+    """The first ``limit`` preferences per user as ``'type: value'`` text, oldest first."""
+    w = Window.partitionBy("user_id").orderBy(F.col("stored_at").asc_nulls_last(), F.col("pref_type").asc())
+    return (store.withColumn("pref_rank", F.row_number().over(w)).filter(F.col("pref_rank") <= limit)
+            .select("user_id", F.concat_ws(": ", "pref_type", "pref_value").alias("preference"), "stored_at",
+                    F.col("pref_rank").cast("int")))
+
+
 # --------------------------------------------------------------------------- queries
 
 def conversation_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,6 +107,18 @@ def tool_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return tool_timeline_df(read_table(spark, base_dir, "events"))
 
 
+def user_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preferences per user from the event log: the latest value of each event type, first twenty.
+
+    Each event is an update of the user's preference for its event type; its
+    value is the event's value.
+    """
+    events = read_table(spark, base_dir, "events").filter(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
+    updates = events.select("user_id", F.col("event_type").alias("pref_type"),
+                            F.col("value").cast("string").alias("pref_value"), F.col("ts").alias("stored_at"))
+    return user_preferences_df(store_preferences(None, updates))
+
+
 def response_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assistant messages flagged for credential markers."""
     return response_leak_check_df(read_table(spark, base_dir, "conversations"))

@@ -145,3 +145,17 @@ def test_hybrid_search_fuses_by_max_and_keeps_vector_hits(spark):
     assert rows[(10, 1)]["score"] == pytest.approx(1.0) and rows[(10, 2)]["score"] == pytest.approx(1.0)
     # query 11 has no keyword hit but keeps its vector hits
     assert rows[(11, 1)]["hit_rank"] == 1 and rows[(11, 1)]["keyword_score"] is None
+
+
+def test_preferences_upsert_in_any_order(spark):
+    from graphloom.plans.retail.memory import store_preferences, user_preferences_df
+    rows = [(1, "color", "red", "2024-01-01 00:00:00"), (1, "color", "blue", "2024-01-03 00:00:00"),
+            (1, "size", "M", "2024-01-02 00:00:00"), (2, "color", "green", "2024-01-01 00:00:00")]
+    df = spark.createDataFrame(rows, "user_id long, pref_type string, pref_value string, stored_at string")
+    df = df.selectExpr("user_id", "pref_type", "pref_value", "cast(stored_at as timestamp) as stored_at")
+    first, second = df.filter("stored_at < '2024-01-02'"), df.filter("stored_at >= '2024-01-02'")
+    a = store_preferences(store_preferences(None, first), second)
+    b = store_preferences(store_preferences(None, second), first)
+    got_a = sorted((r["user_id"], r["preference"], r["pref_rank"]) for r in user_preferences_df(a).collect())
+    got_b = sorted((r["user_id"], r["preference"], r["pref_rank"]) for r in user_preferences_df(b).collect())
+    assert got_a == got_b == [(1, "color: blue", 2), (1, "size: M", 1), (2, "color: green", 1)]
