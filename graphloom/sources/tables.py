@@ -39,6 +39,25 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*cols)
 
 
+def read_ground_truth(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Planted rings and whales from a nested JSON ground-truth document.
+
+    The document holds ``rings`` (``ring_id``, ``account_ids``,
+    ``anchor_merchants`` of ``merchant_id`` and ``category``) and
+    ``whale_account_ids``. Returns ``(ring_truth, whales)`` with the ring table
+    in the same shape as the ``ring_truth`` Parquet table.
+    """
+    schema = ("rings ARRAY<STRUCT<ring_id: BIGINT, account_ids: ARRAY<BIGINT>, "
+              "anchor_merchants: ARRAY<STRUCT<merchant_id: BIGINT, category: STRING>>>>, "
+              "whale_account_ids ARRAY<BIGINT>")
+    doc = spark.read.option("multiLine", True).schema(schema).json(path)
+    rings = doc.select(F.explode("rings").alias("r")).select(
+        F.col("r.ring_id").alias("ring_id"), F.array_sort("r.account_ids").alias("account_ids"),
+        F.col("r.anchor_merchants").alias("anchor_merchants"))
+    whales = doc.select(F.explode("whale_account_ids").alias("account_id")).distinct()
+    return rings, whales
+
+
 def ring_members(ring_truth: DataFrame) -> DataFrame:
     """Planted rings as ``(ring_id, account_id)`` rows, one per listed member."""
     return ring_truth.select("ring_id", F.explode("account_ids").alias("account_id")).distinct()
