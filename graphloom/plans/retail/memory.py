@@ -41,9 +41,9 @@ def tool_timeline_df(events: DataFrame) -> DataFrame:
     """Events numbered per user by time, with JSON keys parsed and secret-like keys dropped."""
     keys = json_object_keys_strict(F.col("props"))
     # events without a time go last; repeated event ids are ordered by their other columns
+    ties = [c for c in ("event_type", "value", "props") if c in events.columns]
     w = Window.partitionBy("user_id").orderBy(
-        F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), F.col("event_type").asc_nulls_last(),
-        F.col("value").asc_nulls_last(), F.col("props").asc_nulls_last())
+        F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties])
 
     def secret(k):
         low = F.lower(k)
@@ -52,7 +52,7 @@ def tool_timeline_df(events: DataFrame) -> DataFrame:
             cond = cond | low.contains(m)
         return cond
 
-    parsed = events.select("event_id", "user_id", "ts", "event_type", "value", "props",
+    parsed = events.select("event_id", "user_id", "ts", *[c for c in ties if c != "event_type"], "event_type",
                            F.array_distinct(keys).alias("keys"))
     return parsed.select(
         "event_id", "user_id", "ts", "event_type", F.row_number().over(w).cast("bigint").alias("seq"),
