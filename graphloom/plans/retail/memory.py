@@ -95,6 +95,76 @@ def user_preferences_df(store: DataFrame, limit: int = PREFERENCE_LIMIT) -> Data
                     F.col("pref_rank").cast("int")))
 
 
+MESSAGE_THRESHOLD = 0.5
+MESSAGE_TOP_K = 5
+
+
+def search_messages_df(messages: DataFrame, queries: DataFrame, threshold: float = MESSAGE_THRESHOLD,
+                       k: int = MESSAGE_TOP_K, block_rows: int = 1024) -> DataFrame:
+    """Per query, the ``k`` most similar earlier messages of the same session with cosine >= ``threshold``.
+
+    ``messages(session, turn, msg_id, vector)`` and ``queries(qid, session,
+    turn, vector)``; a message is earlier when its turn is smaller. Each
+    session is cut into blocks of at most ``block_rows`` rows on both sides and
+    every (query block, message block) pair of a session meets in one task,
+    which multiplies the unit vectors with NumPy and keeps the top ``k`` per
+    query; so a very long session is spread over many tasks and no pair list is
+    written. Ties go to the smaller ``msg_id``. Returns ``(qid, msg_id,
+    score, hit_rank)``.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+    msg = messages.select("session", "turn", F.col("msg_id").cast("long"), F.col("vector").cast("array<double>"))
+    qs = queries.select(F.col("qid").cast("long"), "session", "turn", F.col("vector").cast("array<double>"))
+    nm = msg.groupBy("session").agg(F.count(F.lit(1)).alias("nm"))
+    nq = qs.groupBy("session").agg(F.count(F.lit(1)).alias("nq"))
+    blocks = nm.join(nq, "session").select(
+        "session", F.ceil(F.col("nm") / block_rows).cast("int").alias("bm"),
+        F.ceil(F.col("nq") / block_rows).cast("int").alias("bq"))
+    m_rows = msg.join(blocks, "session").select(
+        "session", F.lit("m").alias("role"), F.col("msg_id").alias("id"), "turn", "vector",
+        F.pmod(F.xxhash64("msg_id"), F.col("bm")).alias("mb"), F.explode(F.sequence(F.lit(0), F.col("bq") - 1)).alias("qb"))
+    q_rows = qs.join(blocks, "session").select(
+        "session", F.lit("q").alias("role"), F.col("qid").alias("id"), "turn", "vector",
+        F.explode(F.sequence(F.lit(0), F.col("bm") - 1)).alias("mb"), F.pmod(F.xxhash64("qid"), F.col("bq")).alias("qb"))
+    schema = StructType([StructField("qid", LongType()), StructField("msg_id", LongType()),
+                         StructField("score", DoubleType())])
+
+    def block(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["role"] == "q"]
+        m = pdf[pdf["role"] == "m"]
+        if q.empty or m.empty:
+            return pd.DataFrame({"qid": [], "msg_id": [], "score": []})
+        qm = np.vstack(q["vector"].to_numpy())
+        mm = np.vstack(m["vector"].to_numpy())
+        qn = np.linalg.norm(qm, axis=1, keepdims=True)
+        mn = np.linalg.norm(mm, axis=1, keepdims=True)
+        sims = np.round((qm / np.where(qn > 0, qn, 1)) @ (mm / np.where(mn > 0, mn, 1)).T, 12)
+        ok = (m["turn"].to_numpy()[None, :] < q["turn"].to_numpy()[:, None]) & (sims >= threshold)
+        ok &= (qn > 0) & (mn.T > 0)
+        ids = m["id"].to_numpy()
+        out_q, out_m, out_s = [], [], []
+        for r, qid in enumerate(q["id"].to_numpy()):
+            cols = np.nonzero(ok[r])[0]
+            if len(cols) == 0:
+                continue
+            order = cols[np.lexsort((ids[cols], -sims[r, cols]))][:k]
+            out_q.append(np.full(len(order), qid))
+            out_m.append(ids[order])
+            out_s.append(sims[r, order])
+        if not out_q:
+            return pd.DataFrame({"qid": [], "msg_id": [], "score": []})
+        return pd.DataFrame({"qid": np.concatenate(out_q), "msg_id": np.concatenate(out_m),
+                             "score": np.concatenate(out_s)})
+
+    partial = m_rows.unionByName(q_rows).groupBy("session", "qb", "mb").applyInPandas(block, schema)
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("msg_id").asc())
+    return (partial.withColumn("hit_rank", F.row_number().over(w)).filter(F.col("hit_rank") <= k)
+            .select("qid", "msg_id", "score", F.col("hit_rank").cast("int")))
+
+
 # --------------------------------------------------------------------------- queries
 
 def conversation_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,6 +177,29 @@ def tool_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return tool_timeline_df(read_table(spark, base_dir, "events"))
 
 
+def search_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every user message, the five most similar earlier messages of its conversation (cosine >= 0.5).
+
+    Messages are the distinct conversation rows, embedded with the hashed
+    bag-of-words model. Returns ``(conv_id, query_turn, match_turn,
+    match_role, score, hit_rank)``.
+    """
+    from graphloom.plans.retail.knowledge import embed_df
+
+    rows = read_table(spark, base_dir, "conversations").select("conv_id", "turn", "role", "text").distinct()
+    rows = rows.filter(F.col("conv_id").isNotNull() & F.col("turn").isNotNull()).withColumn(
+        "msg_id", F.xxhash64("conv_id", "turn", "role", "text"))
+    vecs = embed_df(rows, "text", ["msg_id"]).filter(F.col("vector").isNotNull())
+    msgs = rows.join(vecs, "msg_id").select(F.col("conv_id").alias("session"), "turn", "msg_id", "vector")
+    queries = (rows.filter(F.col("role") == "user").join(vecs, "msg_id")
+               .select(F.col("msg_id").alias("qid"), F.col("conv_id").alias("session"), "turn", "vector"))
+    hits = search_messages_df(msgs, queries)
+    q = rows.select(F.col("msg_id").alias("qid"), "conv_id", F.col("turn").alias("query_turn"))
+    m = rows.select("msg_id", F.col("turn").alias("match_turn"), F.col("role").alias("match_role"))
+    return hits.join(q, "qid").join(m, "msg_id").select("conv_id", "query_turn", "match_turn", "match_role",
+                                                         "score", "hit_rank")
+
+
 def user_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preferences per user from the event log: the latest value of each event type, first twenty.
 

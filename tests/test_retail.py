@@ -159,3 +159,32 @@ def test_preferences_upsert_in_any_order(spark):
     got_a = sorted((r["user_id"], r["preference"], r["pref_rank"]) for r in user_preferences_df(a).collect())
     got_b = sorted((r["user_id"], r["preference"], r["pref_rank"]) for r in user_preferences_df(b).collect())
     assert got_a == got_b == [(1, "color: blue", 2), (1, "size: M", 1), (2, "color: green", 1)]
+
+
+def test_search_messages_matches_brute_force(spark):
+    from graphloom.plans.retail.memory import search_messages_df
+    rng = np.random.default_rng(8)
+    msgs, queries = [], []
+    for session in range(3):
+        n = 30 if session == 0 else 6                      # one long session spread over blocks
+        vecs = rng.normal(size=(n, 4))
+        for t in range(n):
+            mid = session * 100 + t
+            msgs.append((session, t, mid, [float(x) for x in vecs[t]]))
+            if t % 2:
+                queries.append((mid, session, t, [float(x) for x in vecs[t]]))
+    mdf = spark.createDataFrame(msgs, "session long, turn long, msg_id long, vector array<double>")
+    qdf = spark.createDataFrame(queries, "qid long, session long, turn long, vector array<double>")
+    got = {}
+    for r in search_messages_df(mdf, qdf, threshold=0.2, k=3, block_rows=7).collect():
+        got.setdefault(r["qid"], []).append((r["hit_rank"], r["msg_id"]))
+    for qid, s, t, qv in queries:
+        qv = np.array(qv) / np.linalg.norm(qv)
+        cands = []
+        for ms, mt, mid, mv in msgs:
+            if ms == s and mt < t:
+                c = round(float(qv @ (np.array(mv) / np.linalg.norm(mv))), 12)
+                if c >= 0.2:
+                    cands.append((-c, mid))
+        want = [mid for _, mid in sorted(cands)[:3]]
+        assert [mid for _, mid in sorted(got.get(qid, []))] == want
