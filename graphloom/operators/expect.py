@@ -18,10 +18,12 @@ def passes(rule: Column) -> Column:
 
 
 def keep_valid(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    cond = F.lit(True)
+    """Rows passing every rule. A filter drops NULL results by itself, so the
+    rules go in as they are and simple ones reach the Parquet scan as pushed filters."""
+    cond = None
     for rule in rules.values():
-        cond = cond & passes(rule)
-    return df.filter(cond)
+        cond = rule if cond is None else cond & rule
+    return df if cond is None else df.filter(cond)
 
 
 def violation_counts(df: DataFrame, rules: dict[str, Column], table: str) -> DataFrame:
