@@ -75,3 +75,15 @@ def band(score: str | Column, high: float, medium: float, labels=("High", "Mediu
 def interpolated_percentile(c: str | Column, q: float) -> Column:
     """Exact percentile with linear interpolation between order statistics."""
     return F.percentile(col_or(c).cast("double"), F.lit(q))
+
+
+def mean_tenths_half_up(total: str | Column, count: str | Column) -> Column:
+    """``round(total / count, 1)`` half up, exactly, for a non-negative integer total.
+
+    Rounding the floating-point mean can go the wrong way at a half (10.35 is
+    stored just below it); in integers the rounded tenths are
+    ``floor((20 * total + count) / (2 * count))``.
+    """
+    t = col_or(total).cast("bigint")
+    n = col_or(count).cast("bigint")
+    return F.when(n > 0, F.floor((t * 20 + n) / (n * 2)) / 10.0)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphloom.functions.exprs import mean_tenths_half_up
 from graphloom.plans.supply.clean import (CLEAN_BOM_SQL, CLEAN_FACILITIES_SQL, CLEAN_PARTS_SQL,
                                           CLEAN_PURCHASE_ORDERS_SQL, CLEAN_SHIPMENTS_SQL, SUPPLIER_MASTER_SQL,
                                           apply_supplier_batch, clean_feed)
@@ -59,7 +60,7 @@ def supplier_risk_df(master: DataFrame, pos: DataFrame, shipments: DataFrame) ->
         F.count(F.lit(1)).alias("total_shipments"),
         F.count_if(F.col("status") == "Delivered").alias("on_time_shipments"),
         F.count_if(F.col("status").isin("Delayed", "Lost")).alias("problem_shipments"),
-        F.avg("delay_days").alias("avg_delay"))
+        F.sum("delay_days").alias("delay_total"))
     j = master.join(po, "supplier_id", "left").join(sh, "supplier_id", "left")
     po_share = F.try_divide(F.col("problematic_pos").cast("double"), F.col("total_pos").cast("double"))
     sh_share = F.try_divide(F.col("problem_shipments").cast("double"), F.col("total_shipments").cast("double"))
@@ -76,7 +77,7 @@ def supplier_risk_df(master: DataFrame, pos: DataFrame, shipments: DataFrame) ->
         F.coalesce("on_time_shipments", F.lit(0)).cast("bigint").alias("on_time_shipments"),
         F.round(F.try_divide(F.col("on_time_shipments") * 100.0, F.col("total_shipments").cast("double")), 1)
         .alias("shipment_on_time_pct"),
-        F.round(F.coalesce(F.col("avg_delay"), F.lit(0.0)), 1).alias("avg_shipment_delay_days"),
+        F.coalesce(mean_tenths_half_up("delay_total", "total_shipments"), F.lit(0.0)).alias("avg_shipment_delay_days"),
         score.alias("risk_score"))
     return out.withColumn("risk_tier", F.when(F.col("risk_score") < 10, "Low").when(F.col("risk_score") < 25, "Medium")
                           .when(F.col("risk_score") < 45, "High").otherwise("Critical"))
@@ -262,7 +263,8 @@ WITH {_CLEAN},
 p AS (SELECT supplier_id, count(*) AS total_pos, count(*) FILTER (WHERE status IN ('Delayed', 'Cancelled')) AS prob,
              sum(total_value_usd) AS v FROM po GROUP BY 1),
 s AS (SELECT supplier_id, count(*) AS total_shipments, count(*) FILTER (WHERE status = 'Delivered') AS on_time,
-             count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS bad, avg(delay_days) AS avg_delay FROM sh GROUP BY 1),
+             count(*) FILTER (WHERE status IN ('Delayed', 'Lost')) AS bad,
+             (20 * sum(delay_days) + count(*)) // (2 * count(*)) / 10.0 AS avg_delay FROM sh GROUP BY 1),
 j AS (SELECT m.*, p.total_pos, p.prob, p.v, s.total_shipments, s.on_time, s.bad, s.avg_delay
       FROM m LEFT JOIN p USING (supplier_id) LEFT JOIN s USING (supplier_id)),
 r AS (SELECT *, round((1.0 - reliability_score::DOUBLE) * 40.0
@@ -272,7 +274,7 @@ SELECT supplier_id, supplier_name, country, tier, reliability_score, coalesce(to
        coalesce(v::DOUBLE, 0.0) AS total_po_value_usd, coalesce(prob, 0) AS problematic_pos,
        round(prob * 100.0 / total_pos, 1) AS po_problem_rate_pct, coalesce(total_shipments, 0) AS total_shipments,
        coalesce(on_time, 0) AS on_time_shipments, round(on_time * 100.0 / total_shipments, 1) AS shipment_on_time_pct,
-       round(coalesce(avg_delay, 0.0), 1) AS avg_shipment_delay_days, risk_score,
+       coalesce(avg_delay, 0.0) AS avg_shipment_delay_days, risk_score,
        CASE WHEN risk_score < 10 THEN 'Low' WHEN risk_score < 25 THEN 'Medium' WHEN risk_score < 45 THEN 'High'
             ELSE 'Critical' END AS risk_tier
 FROM r

@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphloom.functions.exprs import mean_tenths_half_up
 from graphloom.operators.betweenness import betweenness
 from graphloom.operators.components import connected_components
 from graphloom.operators.graph import union_all, undirected_pairs
 from graphloom.operators.pagerank import pagerank
 from graphloom.operators.paths import expand_paths, least_cost_paths, nearest_within, shortest_paths
 from graphloom.operators.similarity import top_k_overlap
-from graphloom.plans.supply.gold import (SUPPLY_AS_OF, SupplyTables, active_orders_df, bom_explosion_df,
-                                         shipments_in_flight_df, supplier_risk_df)
+from graphloom.plans.supply.clean import CLEAN_PARTS_SQL, SUPPLIER_MASTER_SQL
+from graphloom.plans.supply.gold import (ACTIVE_PURCHASE_ORDERS_SQL, BOM_EXPLOSION_SQL, SHIPMENTS_IN_FLIGHT_SQL,
+                                         SUPPLIER_RISK_SQL, SUPPLY_AS_OF, SupplyTables, active_orders_df,
+                                         bom_explosion_df, shipments_in_flight_df, supplier_risk_df)
 
 EDGE_COLUMNS = ["edge_type", "src_id", "dst_id", "po_count", "avg_age_days", "quantity", "shipment_count",
                 "carriers"]
@@ -173,7 +176,9 @@ def disrupted_routes(spark: SparkSession, base_dir: str, as_of: dt.date = SUPPLY
     bad = g.inflight().filter(F.col("disruption_severity").isin("High", "Severe"))
     agg = bad.groupBy("route_key", F.col("supplier_id").alias("origin_supplier_id"),
                       F.col("facility_id").alias("destination_facility_id")).agg(
-        F.count(F.lit(1)).alias("disrupted_count"), F.round(F.avg("delay_days"), 1).alias("avg_delay_days"))
+        F.count(F.lit(1)).alias("disrupted_count"), F.sum("delay_days").alias("_delay"))
+    agg = agg.select("route_key", "origin_supplier_id", "destination_facility_id", "disrupted_count",
+                     mean_tenths_half_up("_delay", "disrupted_count").alias("avg_delay_days"))
     return _ranked(agg, [F.col("disrupted_count").desc(), F.col("route_key").asc()], k, "route_rank")
 
 
@@ -292,3 +297,102 @@ def supply_shortest_paths(graph: SupplyGraph, sources: DataFrame, targets: DataF
                     F.col("hops").cast("int"), F.col("path").alias("path_nodes"), "path_steps"))
 
 
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB, same tables as views)
+
+SUPPLY_GRAPH_EDGES_SQL = f"""
+WITH a AS ({ACTIVE_PURCHASE_ORDERS_SQL}), x AS ({BOM_EXPLOSION_SQL}), s AS ({SHIPMENTS_IN_FLIGHT_SQL})
+SELECT 'SUPPLIES' AS edge_type, supplier_id AS src_id, part_id AS dst_id, count(*) AS po_count,
+       avg(age_days) AS avg_age_days, NULL::DOUBLE AS quantity, NULL::BIGINT AS shipment_count,
+       NULL::VARCHAR[] AS carriers FROM a GROUP BY 2, 3
+UNION ALL
+SELECT 'REQUIRES', top_parent_part_id, component_part_id, NULL, NULL, sum(quantity_per_parent), NULL, NULL
+FROM x WHERE depth = 1 GROUP BY 2, 3
+UNION ALL
+SELECT 'SHIPS_TO', supplier_id, facility_id, NULL, NULL, NULL, count(*),
+       coalesce(list_sort(list_distinct(list(carrier) FILTER (WHERE carrier IS NOT NULL))), []::VARCHAR[])
+FROM s GROUP BY 2, 3
+"""
+
+_EDGES = f"e AS ({SUPPLY_GRAPH_EDGES_SQL}), pa AS ({CLEAN_PARTS_SQL})"
+
+SUPPLIER_PART_IMPACT_SQL = f"""
+WITH {_EDGES}
+SELECT e.src_id AS supplier_id, e.dst_id AS part_id, pa.part_name, pa.is_critical, e.po_count,
+       row_number() OVER (PARTITION BY e.src_id ORDER BY pa.is_critical DESC, e.dst_id) AS part_rank
+FROM e JOIN pa ON pa.part_id = e.dst_id WHERE e.edge_type = 'SUPPLIES'
+"""
+
+HIGH_RISK_SUPPLIERS_SQL = f"""
+WITH {_EDGES}, r AS ({SUPPLIER_RISK_SQL}),
+pc AS (SELECT src_id AS supplier_id, count(DISTINCT dst_id) AS n FROM e WHERE edge_type = 'SUPPLIES' GROUP BY 1)
+SELECT r.supplier_id, r.supplier_name, r.risk_score, r.risk_tier, coalesce(pc.n, 0) AS part_count,
+       row_number() OVER (ORDER BY r.risk_score DESC, r.supplier_id) AS risk_rank
+FROM r LEFT JOIN pc USING (supplier_id) WHERE r.risk_tier IN ('High', 'Critical') QUALIFY risk_rank <= 20
+"""
+
+CRITICAL_PARTS_SQL = f"""
+WITH {_EDGES},
+d AS (SELECT dst_id AS part_id, count(DISTINCT src_id) AS dependents FROM e WHERE edge_type = 'REQUIRES' GROUP BY 1)
+SELECT d.part_id, pa.part_name, pa.category, pa.is_critical, d.dependents,
+       row_number() OVER (ORDER BY d.dependents DESC, d.part_id) AS dependent_rank
+FROM d JOIN pa USING (part_id) WHERE d.dependents >= 1 AND (pa.is_critical OR d.dependents > 3)
+QUALIFY dependent_rank <= 20
+"""
+
+SINGLE_SOURCE_PARTS_SQL = f"""
+WITH {_EDGES}, m AS ({SUPPLIER_MASTER_SQL}),
+one AS (SELECT dst_id AS part_id, min(src_id) AS supplier_id FROM e WHERE edge_type = 'SUPPLIES'
+        GROUP BY 1 HAVING count(DISTINCT src_id) = 1)
+SELECT one.part_id, pa.part_name, pa.category, one.supplier_id, m.supplier_name
+FROM one JOIN pa USING (part_id) LEFT JOIN m USING (supplier_id) WHERE pa.is_critical
+"""
+
+DISRUPTED_ROUTES_SQL = f"""
+WITH s AS ({SHIPMENTS_IN_FLIGHT_SQL}),
+a AS (SELECT route_key, supplier_id AS origin_supplier_id, facility_id AS destination_facility_id,
+             count(*) AS disrupted_count, (20 * sum(delay_days) + count(*)) // (2 * count(*)) / 10.0 AS avg_delay_days
+      FROM s WHERE disruption_severity IN ('High', 'Severe') GROUP BY 1, 2, 3)
+SELECT *, row_number() OVER (ORDER BY disrupted_count DESC, route_key) AS route_rank FROM a QUALIFY route_rank <= 15
+"""
+
+WHERE_USED_SQL = f"""
+WITH RECURSIVE {_EDGES},
+req AS (SELECT src_id AS parent, dst_id AS child FROM e WHERE edge_type = 'REQUIRES'),
+up(part_id, assembly_part_id, hops) AS (
+  SELECT child, parent, 1 FROM req
+  UNION ALL
+  SELECT up.part_id, req.parent, up.hops + 1 FROM up JOIN req ON req.child = up.assembly_part_id WHERE up.hops < 3),
+best AS (SELECT part_id, assembly_part_id, min(hops) AS hops FROM up WHERE part_id <> assembly_part_id GROUP BY 1, 2)
+SELECT b.part_id, b.assembly_part_id, pa.part_name AS assembly_name, pa.category AS assembly_category, b.hops,
+       row_number() OVER (PARTITION BY b.part_id ORDER BY b.hops, b.assembly_part_id) AS use_rank
+FROM best b LEFT JOIN pa ON pa.part_id = b.assembly_part_id QUALIFY use_rank <= 30
+"""
+
+BOM_PAGERANK_SQL = f"""
+WITH RECURSIVE {_EDGES},
+req AS (SELECT DISTINCT src_id AS src, dst_id AS dst FROM e WHERE edge_type = 'REQUIRES'),
+ids AS (SELECT part_id AS id FROM pa UNION SELECT src FROM req UNION SELECT dst FROM req),
+outd AS (SELECT src, count(*) AS n FROM req GROUP BY 1),
+units AS (SELECT id AS src, id AS dst, 0.0::DOUBLE AS share FROM ids
+          UNION ALL SELECT r.src, r.dst, 1.0 / o.n FROM req r JOIN outd o USING (src)),
+pr(it, id, r) AS (SELECT 0, id, 0.15::DOUBLE FROM ids
+                  UNION ALL
+                  SELECT p.it + 1, u.dst, 0.15 + 0.85 * sum(p.r * u.share) FROM pr p JOIN units u ON u.src = p.id
+                  WHERE p.it < 20 GROUP BY p.it, u.dst)
+SELECT id AS part_id, r AS pagerank FROM pr WHERE it = 20
+"""
+
+COUNTRY_EXPOSURE_SQL = f"""
+WITH {_EDGES}, m AS ({SUPPLIER_MASTER_SQL}), r AS ({SUPPLIER_RISK_SQL}),
+req AS (SELECT src_id AS parent, dst_id AS child FROM e WHERE edge_type = 'REQUIRES'),
+up AS (SELECT child AS part_id, parent AS a FROM req
+       UNION SELECT r1.child, r2.parent FROM req r1 JOIN req r2 ON r2.child = r1.parent),
+aff AS (SELECT part_id, list_sort(list_distinct(list(a))) AS affected FROM up WHERE a <> part_id GROUP BY 1),
+sup AS (SELECT src_id AS supplier_id, dst_id AS part_id FROM e WHERE edge_type = 'SUPPLIES')
+SELECT m.country, sup.supplier_id, r.risk_tier, sup.part_id, pa.is_critical,
+       coalesce(aff.affected, []::VARCHAR[]) AS affected_assemblies
+FROM sup JOIN m USING (supplier_id) LEFT JOIN r USING (supplier_id) LEFT JOIN pa USING (part_id)
+LEFT JOIN aff USING (part_id) WHERE m.country IS NOT NULL
+"""
