@@ -23,7 +23,7 @@ from graphloom.operators.graph import union_all, undirected_pairs
 from graphloom.operators.pagerank import pagerank
 from graphloom.operators.paths import expand_paths, least_cost_paths, nearest_within, shortest_paths
 from graphloom.operators.similarity import top_k_overlap
-from graphloom.plans.supply.clean import CLEAN_PARTS_SQL, SUPPLIER_MASTER_SQL
+from graphloom.plans.supply.clean import CLEAN_FACILITIES_SQL, CLEAN_PARTS_SQL, SUPPLIER_MASTER_SQL
 from graphloom.plans.supply.gold import (ACTIVE_PURCHASE_ORDERS_SQL, BOM_EXPLOSION_SQL, SHIPMENTS_IN_FLIGHT_SQL,
                                          SUPPLIER_RISK_SQL, SUPPLY_AS_OF, SupplyTables, active_orders_df,
                                          bom_explosion_df, shipments_in_flight_df, supplier_risk_df)
@@ -396,3 +396,32 @@ SELECT m.country, sup.supplier_id, r.risk_tier, sup.part_id, pa.is_critical,
 FROM sup JOIN m USING (supplier_id) LEFT JOIN r USING (supplier_id) LEFT JOIN pa USING (part_id)
 LEFT JOIN aff USING (part_id) WHERE m.country IS NOT NULL
 """
+
+BOM_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_EDGES},
+req AS (SELECT src_id AS s, dst_id AS d, quantity AS q FROM e WHERE edge_type = 'REQUIRES'),
+p(root, node, depth, path, used, qty) AS (
+  SELECT s, d, 1, [s, d], [s || chr(1) || d], q FROM req
+  UNION ALL
+  SELECT p.root, r.d, p.depth + 1, list_append(p.path, r.d), list_append(p.used, r.s || chr(1) || r.d), p.qty * r.q
+  FROM p JOIN req r ON r.s = p.node
+  WHERE p.depth < 3 AND NOT list_contains(p.used, r.s || chr(1) || r.d))
+SELECT root AS root_part_id, node AS component_part_id, depth, path, qty AS path_quantity FROM p
+"""
+
+SUPPLY_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_EDGES}, m AS ({SUPPLIER_MASTER_SQL}), fa AS ({CLEAN_FACILITIES_SQL}),
+known AS (SELECT supplier_id AS node_id, 'Supplier' AS node_label FROM m
+          UNION ALL SELECT part_id, 'Part' FROM pa UNION ALL SELECT facility_id, 'Facility' FROM fa),
+ends AS (SELECT src_id AS node_id, CASE WHEN edge_type = 'REQUIRES' THEN 'Part' ELSE 'Supplier' END AS node_label FROM e
+         UNION ALL SELECT dst_id, CASE WHEN edge_type = 'SHIPS_TO' THEN 'Facility' ELSE 'Part' END FROM e),
+nodes AS (SELECT node_id, min(node_label) AS node_label FROM (
+            SELECT * FROM known UNION ALL SELECT * FROM ends WHERE node_id NOT IN (SELECT node_id FROM known))
+          GROUP BY 1),
+und AS (SELECT src_id AS a, dst_id AS b FROM e UNION SELECT dst_id, src_id FROM e),
+lab(id, c) AS (SELECT node_id, node_id FROM nodes UNION SELECT u.b, l.c FROM lab l JOIN und u ON u.a = l.id),
+comp AS (SELECT id, min(c) AS component_id FROM lab GROUP BY 1),
+size AS (SELECT component_id, count(*) AS component_size FROM comp GROUP BY 1)
+SELECT n.node_label, n.node_id, c.component_id, s.component_size
+FROM nodes n JOIN comp c ON c.id = n.node_id JOIN size s USING (component_id)
+"""
