@@ -19,7 +19,7 @@ from graphloom.operators.betweenness import betweenness, sample_sources
 from graphloom.operators.graph import undirected_pairs
 from graphloom.operators.loop import cut
 from graphloom.operators.similarity import top_k_overlap
-from graphloom.plans.fraud.core import (account_activity_df, account_pagerank_df, clean_payments_df, load,
+from graphloom.plans.fraud.core import (PAGERANK_CTE, account_activity_df, account_pagerank_df, clean_payments_df, load,
                                         transfer_edges_df)
 from graphloom.sources.tables import ring_anchors, ring_members, with_schema
 
@@ -494,3 +494,16 @@ SELECT s.ring_id, te.src_account_id, te.dst_account_id, te.transfer_count, te.to
 FROM te JOIN rm s ON s.account_id = te.src_account_id JOIN rm d ON d.account_id = te.dst_account_id
  AND d.ring_id = s.ring_id
 """
+
+OFF_HOURS_ACCOUNTS_SQL = f"""
+WITH RECURSIVE {PAGERANK_CTE},
+cp AS ({_CP}),
+n AS (SELECT account_id, count(*) AS night_txn_count, avg(amount) AS night_avg_amount,
+             sum(amount) AS night_total_amount, count(DISTINCT merchant_id) AS night_distinct_merchants
+      FROM cp WHERE txn_hour BETWEEN 0 AND 5 GROUP BY 1 HAVING count(*) >= 3),
+t AS (SELECT *, row_number() OVER (ORDER BY night_txn_count DESC, night_total_amount DESC, account_id) AS night_rank
+      FROM n QUALIFY night_rank <= 25)
+SELECT t.account_id, night_txn_count, night_avg_amount, night_total_amount, night_distinct_merchants,
+       risk.risk_score, night_rank
+FROM t LEFT JOIN risk USING (account_id)
+"""
