@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, exact_dedup, line_dedup, packing, private_data, quality, simhash, token_files, url_filter
+from graphloom.llm import bpe, exact_dedup, line_dedup, packing, private_data, quality, simhash, substring_dedup, token_files, url_filter
 from graphloom.session import checkpoint_dir
 from graphloom.sources.tables import read_table
 
@@ -46,6 +46,13 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                              count_col="n_pseudonyms")
 
 
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur more than once."""
+    found = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of what they decode to."""
     found = bpe.encode_documents(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
