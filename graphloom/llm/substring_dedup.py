@@ -118,8 +118,10 @@ def repeated_parts(snippets: list[bytes], least: int) -> list[list[tuple[int, in
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(order)))
     alike = (np.minimum.reduceat(left, first) == np.maximum.reduceat(left, first)) & (left[first] >= 0)
-    chosen = order[np.repeat((n > 1) & ~alike, n)]
-    suffixes = [(texts[i][s:], i, s) for i, s in zip(owner[chosen].tolist(), starts[chosen].tolist())]
+    # suffixes are cut at twice the length, so periodic text stays small; a start at each multiple of it carries on
+    again = np.logical_or.reduceat(starts[order] % least == 0, first)
+    chosen = order[np.repeat((n > 1) & (again | ~alike), n)]
+    suffixes = [(texts[i][s:s + 2 * least], i, s) for i, s in zip(owner[chosen].tolist(), starts[chosen].tolist())]
     suffixes.sort()
     longest = np.zeros(len(suffixes), np.int64)
     shared = [0, *(_shared(a[0], b[0], least) for a, b in zip(suffixes, suffixes[1:]))]
