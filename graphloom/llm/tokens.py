@@ -55,6 +55,10 @@ class WordEncoder:
         low = word.lower()
         if low.isascii() or max(low) < chr(PLAIN):
             if not ("<" in word and any(s in word for s in self.special)):
+                if low.isalpha():  # most words are one part, or one and a full stop or comma
+                    return self._part(low)
+                if low[:-1].isalpha() and low[-1] in ".,":
+                    return self._part(low[:-1]) + self._part(low[-1])
                 return b"".join([self._part(p) for p in self.parts_of(low)])
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
