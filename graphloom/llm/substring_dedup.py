@@ -48,19 +48,25 @@ def window_hashes(text: np.ndarray, n: int) -> np.ndarray:
 
 
 def anchor_runs(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
-    """``(text, anchor, first, last)``: windows ``first <= start < last`` of a text that have the same anchor in a row."""
+    """``(text, anchor, first, last, times)``: windows ``first <= start < last`` of a text with the same anchor in a row.
+
+    ``times`` is 2 if the anchor moves on within the run, as it does where text repeats itself at once.
+    """
     text = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     span = least - GRAM + 1
     if len(text) < least:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64, np.int64, np.int64))
     grams = window_hashes(text, GRAM)
     grams = (grams ^ grams >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    rows = np.append(grams, np.full(-len(grams) % span, 2**64 - 1, np.uint64)).reshape(-1, span)
+    # the upper half orders the hashes, the lower half is the place, so the leftmost of equal ones is found
+    placed = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
+    rows = np.append(placed, np.full(-len(grams) % span, 2**64 - 1, np.uint64)).reshape(-1, span)
     before = np.minimum.accumulate(rows, 1).ravel()
     after = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
     n = len(text) - least + 1
-    anchors = np.minimum(after[:n], before[span - 1:span - 1 + n])
+    at = (np.minimum(after[:n], before[span - 1:span - 1 + n]) & np.uint64(2**32 - 1)).astype(np.int64)
+    anchors = grams[at]
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     inside = owner[:n] == owner[least - 1:]
     change = np.append(True, (anchors[1:] != anchors[:-1]) | (owner[1:n] != owner[:n - 1]) | (inside[1:] != inside[:-1]))
@@ -68,7 +74,7 @@ def anchor_runs(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], n)
     first, last = first[inside[first]], last[inside[first]]
     base = np.append(0, ends)[owner[first]]
-    return owner[first], anchors[first], first - base, last - base
+    return owner[first], anchors[first], first - base, last - base, 1 + (at[first] != at[last - 1])
 
 
 def repeat_intervals(shared: list[int], least: int) -> Iterator[tuple[int, int, int]]:
@@ -168,14 +174,14 @@ def remove_repeats(docs: DataFrame, least: int = 200, id_col: str = "doc_id", te
                 texts.append(batch.column(1)[i].as_py())
                 size += len(texts[-1])
                 if size > BLOCK or i == len(batch) - 1:
-                    own, anchors, first, last = anchor_runs(texts, least)
+                    own, anchors, first, last, times = anchor_runs(texts, least)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.array(keys, np.int64)[own]), pa.array(anchors.view(np.int64)),
-                         pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["key", "anchor", "first", "last"])
+                         *(pa.array(x.astype(np.int32)) for x in (first, last, times))], ["key", "anchor", "first", "last", "times"])
                     keys, texts, size = [], [], 0
 
-    runs = cut(keyed.select("key", "text").mapInArrow(find_anchors, "key long, anchor long, first int, last int"))
-    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    runs = cut(keyed.select("key", "text").mapInArrow(find_anchors, "key long, anchor long, first int, last int, times int"))
+    repeated = runs.groupBy("anchor").agg(F.sum("times").alias("n")).filter("n > 1").select("anchor")
     wanted = (runs.join(repeated, "anchor", "left_semi").groupBy("key")
               .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs")))
 
