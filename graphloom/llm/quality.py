@@ -92,4 +92,6 @@ def keep_good_text(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns."""
     own = [F.col(f"`{c}`") for c in docs.columns]
     text = docs.select(F.struct(*own).alias("_row"), F.col(text_col).alias("_text"))
-    return judge(text, "_text").filter("kept").select("_row.*")
+    # a filter on a row number isn't pushed below the measures, which would copy their expressions into it many times over
+    judged = judge(text, "_text").withColumn("_nth", F.monotonically_increasing_id())
+    return judged.filter(F.col("kept") & (F.col("_nth") >= 0)).select("_row.*")
