@@ -10,13 +10,22 @@ need two or three aggregate passes. Ties do not matter for a sum of values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 SMALL = 50_000
 
 
+def _bucket(cuts: Column, x: Column) -> Column:
+    """Odd numbers for the cut values themselves, even ones for the ranges between them.
+
+    A value that fills most of the table is always a cut; in a bucket of its own it
+    leaves a smaller range to examine in every round.
+    """
+    return F.size(F.filter(cuts, lambda c: c < x)) + F.size(F.filter(cuts, lambda c: c <= x))
+
+
 def sum_of_largest(df: DataFrame, col: str, m: int) -> float:
     """Sum of the ``m`` largest non-NULL values of ``col`` (exact)."""
     d = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
@@ -35,7 +44,7 @@ def sum_of_largest(df: DataFrame, col: str, m: int) -> float:
         qs = [i / 100 for i in range(1, 100)]
         cuts = sorted(set(d.agg(F.percentile_approx("x", qs, 10000)).first()[0]))
         arr = F.array(*[F.lit(float(c)) for c in cuts])
-        bucketed = d.withColumn("b", F.size(F.filter(arr, lambda c: c < F.col("x"))))
+        bucketed = d.withColumn("b", _bucket(arr, F.col("x")))
         stats = sorted(bucketed.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("s")).collect(),
                        key=lambda r: -r["b"])
         taken = 0
@@ -69,7 +78,7 @@ def kth_smallest(df: DataFrame, col: str, k: int):
         qs = [i / 100 for i in range(1, 100)]
         cuts = sorted(set(d.agg(F.percentile_approx("x", qs, 10000)).first()[0]))
         arr = F.array(*[F.lit(c) for c in cuts])
-        bucketed = d.withColumn("b", F.size(F.filter(arr, lambda c: c < F.col("x"))))
+        bucketed = d.withColumn("b", _bucket(arr, F.col("x")))
         stats = sorted(bucketed.groupBy("b").agg(F.count(F.lit(1)).alias("n")).collect(), key=lambda r: r["b"])
         seen = 0
         for r in stats:

@@ -35,3 +35,11 @@ def test_order_statistics(spark):
     top = {r["id"] for r in top_n(df, "x", "id", 500).collect()}
     want = {i for _, i in sorted((-v, i) for i, v in enumerate(vals))[:500]}
     assert top == want
+
+
+def test_one_dominant_value_in_a_large_table(spark):
+    n = 60_001
+    df = spark.range(n).select(F.when(F.col("id") == 7, 2.0).otherwise(1.0).alias("x"), "id")
+    assert kth_smallest(df, "x", n) == 2.0 and kth_smallest(df, "x", 30_000) == 1.0
+    assert sum_of_largest(df, "x", 50_500) == 50_501.0
+    assert top_n(df, "x", "id", 3).count() == 3
