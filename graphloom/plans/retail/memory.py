@@ -32,9 +32,8 @@ def conversation_history_df(conversations: DataFrame) -> DataFrame:
 
 def json_object_keys_strict(c: F.Column) -> F.Column:
     """Top-level keys when ``c`` is one JSON object (nothing after it), else NULL."""
-    trimmed = F.trim(c)
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, F.json_object_keys(c))
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(c))
 
 
 def tool_timeline_df(events: DataFrame) -> DataFrame:

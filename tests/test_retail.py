@@ -10,7 +10,7 @@ import pytest
 
 from graphloom.plans.retail.catalog import search_products_df
 from graphloom.plans.retail.knowledge import bm25_search_df, chunk_documents_df, cosine_top_k, embed_df
-from graphloom.plans.retail.memory import response_leak_check_df, tool_timeline_df
+from graphloom.plans.retail.memory import json_object_keys_strict, response_leak_check_df, tool_timeline_df
 
 
 def test_search_matches_substrings_of_any_length(spark):
@@ -188,3 +188,10 @@ def test_search_messages_matches_brute_force(spark):
                     cands.append((-c, mid))
         want = [mid for _, mid in sorted(cands)[:3]]
         assert [mid for _, mid in sorted(got.get(qid, []))] == want
+
+
+def test_one_whole_json_object(spark):
+    texts = ['{"a":1}', '\n{"a":1}\n', '{"a":1} {"b":2}', '{"a":1}}', '[1]', 'x', None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, props string")
+    keys = df.orderBy("i").select(json_object_keys_strict(df.props).alias("k")).collect()
+    assert [r.k for r in keys] == [["a"], ["a"], None, None, None, None, None]
