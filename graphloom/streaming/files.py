@@ -65,6 +65,13 @@ def read_version(spark: SparkSession, root: str, version: int, name: str, schema
     return reader.parquet(path)
 
 
+def latest_batch(spark: SparkSession, path: str) -> int:
+    """Number of the last micro-batch that a file stream committed to ``path``; -1 before any."""
+    fs, p = _fs(spark, f"{path}/_spark_metadata")
+    names = [st.getPath().getName().split(".")[0] for st in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)
+
+
 def with_file_metadata(df: DataFrame) -> DataFrame:
     """Add ``_source_file`` (the input file path) and ``_ingested_at`` (the batch time)."""
     return df.select("*", F.col("_metadata.file_path").alias("_source_file"),

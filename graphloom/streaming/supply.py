@@ -85,15 +85,18 @@ def refresh_supply_chain(spark: SparkSession, landing_root: str, out_root: str,
     """Ingest new raw files of the six feeds, then rebuild cleaned, master and gold tables.
 
     ``landing_root/<feed>`` holds the landed files of each feed. Tables are
-    written under ``out_root``. Returns the gold supplier risk table.
+    written under ``out_root``. They are rebuilt unless they already reflect all
+    ingested batches and ``as_of``. Returns the gold supplier risk table.
     """
-    added = 0
     for feed, schema in FEED_SCHEMAS.items():
         if files.exists(spark, f"{landing_root}/{feed}"):
-            added += ingest_stream(spark, f"{landing_root}/{feed}", schema, f"{out_root}/raw/{feed}",
-                                   f"{checkpoint_root}/ingest_{feed}")
+            ingest_stream(spark, f"{landing_root}/{feed}", schema, f"{out_root}/raw/{feed}",
+                          f"{checkpoint_root}/ingest_{feed}")
     risk_path = f"{out_root}/gold/supplier_risk"
-    if added == 0 and files.exists(spark, risk_path + "/_SUCCESS"):
+    # what the tables are to reflect; stored last, so a run that was stopped before is made up for
+    stamp = " ".join([str(as_of), *(f"{t}={files.latest_batch(spark, f'{out_root}/raw/{t}')}" for t in FEEDS)])
+    stamp_path = f"{out_root}/gold/reflects"
+    if files.exists(spark, stamp_path + "/_SUCCESS") and spark.read.parquet(stamp_path).first()["stamp"] == stamp:
         return spark.read.parquet(risk_path)
 
     raw = {t: read_history(spark, f"{out_root}/raw/{t}", t) for t in FEEDS}
@@ -121,4 +124,6 @@ def refresh_supply_chain(spark: SparkSession, landing_root: str, out_root: str,
     write_table(shipments_in_flight_df(ships, master, facs, parts, as_of), f"{out_root}/gold/shipments_in_flight")
     write_table(bom_explosion_df(cleaned["bom"], parts), f"{out_root}/gold/bom_explosion",
                 cluster_by=["top_parent_part_id"])
-    return write_table(supplier_risk_df(master, pos, ships), risk_path)
+    risk = write_table(supplier_risk_df(master, pos, ships), risk_path)
+    write_table(spark.createDataFrame([(stamp,)], "stamp string"), stamp_path)
+    return risk
