@@ -8,6 +8,9 @@ skip files by their min/max statistics.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -97,8 +100,12 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None,
 
 def write_named(df: DataFrame, name: str, schema: StructType | None = None,
                 cluster_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` under the session's output root."""
-    return write_table(df, table_path(df.sparkSession, name), schema=schema, cluster_by=cluster_by)
+    """Write ``df`` as a new version of table ``name`` under the session's output root.
+
+    Each call has a folder of its own, so results of earlier calls stay readable.
+    """
+    version = f"{name}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    return write_table(df, table_path(df.sparkSession, version), schema=schema, cluster_by=cluster_by)
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> DataFrame:

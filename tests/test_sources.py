@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from graphloom.sources.tables import read_ground_truth, read_typed_csv, ring_anchors, ring_members, upsert, write_table
+from graphloom.sources.tables import read_ground_truth, read_typed_csv, ring_anchors, ring_members, upsert, write_named, write_table
 
 
 def test_typed_csv_nulls_and_booleans(spark):
@@ -42,3 +42,9 @@ def test_upsert_and_schema_kept_when_empty(spark):
     schema = StructType([StructField("k", LongType(), metadata={"comment": "key"}), StructField("v", StringType())])
     out = write_table(target.limit(0), tempfile.mkdtemp(prefix="w-", dir="/tmp") + "/t", schema=schema)
     assert out.count() == 0 and out.schema.fieldNames() == ["k", "v"]
+
+
+def test_earlier_results_stay_readable(spark):
+    first = write_named(spark.range(3), "numbers")
+    second = write_named(spark.range(5), "numbers")
+    assert (first.count(), second.count()) == (3, 5)
