@@ -58,7 +58,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` only if none is set."""
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, fallback)
+        spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_dir(spark)
 
 
