@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.skew import join_counted
 from graphloom.operators.loop import cut
 
 
@@ -40,11 +41,11 @@ def repeated_lines(docs: DataFrame, window: int = 2, id_col: str = "doc_id", tex
     places = (rows.select("_id", "_hash", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - window)).alias("at"))
               .select("_id", "_hash", F.least(*part("h")).alias("fingerprint"), F.xxhash64(*part("h")).alias("run"),
                       F.array(*part("i")).alias("own")))
-    shared = places.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("fingerprint")
+    shared = cut(places.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     place = F.struct(F.col("_id").isNull().alias("none"), "_id", "_hash", F.get("own", F.lit(0)).alias("line"))
-    matched = places.join(shared, "fingerprint", "left_semi").select("_hash", "run", "own", place.alias("place"))
-    first = matched.groupBy("run").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return (matched.join(first.select("run", "first"), "run").filter(F.col("place") > F.col("first"))
+    matched = cut(join_counted(places, shared, "fingerprint").select("_hash", "run", "own", place.alias("place")))
+    first = cut(matched.groupBy("run").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    return (join_counted(matched, first, "run").filter(F.col("place") > F.col("first"))
             .groupBy("_hash").agg(F.array_distinct(F.flatten(F.collect_list("own"))).alias("gone")))
 
 

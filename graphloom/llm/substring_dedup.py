@@ -10,20 +10,28 @@ of each. A scan with a stack turns the shared prefixes into a tree of intervals;
 interval is a repeated string with all its places. A string whose places all continue to
 the left in the same way is part of a longer one, so only suffixes with differing left
 neighbours are sorted at all.
+
+A passage in a large share of all documents gives its anchor more snippets than a task
+should hold. The strings of such an anchor are counted by their digests instead, which
+sums up copies before they are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.skew import join_counted
 from graphloom.operators.loop import cut
 
 GRAM = 32
+#: Snippets of one anchor that a task searches together; the strings of a more frequent anchor are counted.
+CROWD = 2000
 #: Bytes of text that a task works on at a time.
 BLOCK = 4_000_000
 _BASE = 0x9E3779B97F4A7C15
@@ -155,7 +163,8 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, least: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 200, id_col: str = "doc_id", text_col: str = "text",
+                   crowd: int = CROWD) -> DataFrame:
     """``(id, n_bytes, spans, kept)`` of every row: the removed byte ranges and the remaining bytes.
 
     A byte goes when a string of ``least`` bytes that covers it also starts anywhere else,
@@ -181,9 +190,10 @@ def remove_repeats(docs: DataFrame, least: int = 200, id_col: str = "doc_id", te
                     keys, texts, size = [], [], 0
 
     runs = cut(keyed.select("key", "text").mapInArrow(find_anchors, "key long, anchor long, first int, last int, times int"))
-    repeated = runs.groupBy("anchor").agg(F.sum("times").alias("n")).filter("n > 1").select("anchor")
-    wanted = (runs.join(repeated, "anchor", "left_semi").groupBy("key")
-              .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs")))
+    repeated = cut(runs.groupBy("anchor").agg(F.sum("times").alias("n")).filter("n > 1"))
+    wanted = cut(join_counted(runs, repeated, "anchor")
+                 .groupBy("key", (F.col("n") > crowd).alias("crowded"))
+                 .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs")))
 
     def take_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +206,7 @@ def remove_repeats(docs: DataFrame, least: int = 200, id_col: str = "doc_id", te
                     ["anchor", "key", "first", "snippet"])
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    snippets = (keyed.select("key", "text").join(wanted, "key")
+    snippets = (keyed.select("key", "text").join(wanted.filter("not crowded").select("key", "runs"), "key")
                 .mapInArrow(take_snippets, "anchor long, key long, first int, snippet binary")
                 .repartition(parts, "anchor").sortWithinPartitions("anchor"))
 
@@ -221,7 +231,21 @@ def remove_repeats(docs: DataFrame, least: int = 200, id_col: str = "doc_id", te
         if rows:
             yield found()
 
-    spans = cut(snippets.mapInArrow(find_repeats, "key long, start int, end int"))
+    def take_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                key, text, runs = (batch.column(c)[i].as_py() for c in range(3))
+                for run in runs:
+                    starts = range(run["first"], run["last"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([blake2b(text[s:s + least], digest_size=16).digest() for s in starts], pa.binary()),
+                         pa.array([key] * len(starts), pa.int64()), pa.array(starts, pa.int32())], ["string", "key", "start"])
+
+    strings = cut(keyed.select("key", "text").join(wanted.filter("crowded").select("key", "runs"), "key")
+                  .mapInArrow(take_strings, "string binary, key long, start int"))
+    copied = cut(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    counted = join_counted(strings, copied, "string").select("key", "start", (F.col("start") + least).alias("end"))
+    spans = cut(snippets.mapInArrow(find_repeats, "key long, start int, end int").unionByName(counted))
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom.llm import bpe, exact_dedup, line_dedup, packing, private_data, quality, simhash, substring_dedup, token_files, url_filter
+from graphloom.llm.skew import join_counted
 from graphloom.llm.tokens import WordEncoder
 from graphloom.session import checkpoint_dir
 
@@ -139,7 +140,8 @@ def test_pseudonyms_keep_format_links_and_validity(spark):
     assert numbers.select(private_data.permute_digits(F.col("n"), "key", "t").alias("p")).distinct().count() == 10_000
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [substring_dedup.CROWD, 3])
+def test_repeated_strings_match_brute_force(spark, crowd):
     rng = random.Random(5)
     pool = ["".join(rng.choice("abcé") for _ in range(rng.randrange(20, 160))) for _ in range(4)]
     texts = ["".join(rng.choice(pool)[rng.randrange(15):] if rng.random() < .6 else "".join(rng.choices("ab", k=30))
@@ -153,11 +155,20 @@ def test_repeated_strings_match_brute_force(spark):
     for own in places.values():
         for i, p in own if len(own) > 1 else ():
             gone[i][p:p + 40] = b"\1" * 40
-    for r in substring_dedup.remove_repeats(docs(spark, texts), least=40).collect():
+    for r in substring_dedup.remove_repeats(docs(spark, texts), least=40, crowd=crowd).collect():
         assert r.n_bytes == len(data[r.id]) and bytes(r.kept) == bytes(b for b, g in zip(data[r.id], gone[r.id]) if not g)
         assert len(r.spans) == len(re.findall(b"\1+", bytes(gone[r.id])))
 
 
+@pytest.mark.parametrize("most", [1, 3, 1000])
+def test_join_with_frequent_keys(spark, most):
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate("aaaaaabbc")] + [(None, 9)], "k string, i int")
+    counts = rows.groupBy("k").count().filter("count > 1")
+    got = join_counted(rows, counts, "k", "count", most)
+    assert sorted(map(tuple, got.select("k", "i", "count").collect())) == [*(("a", i, 6) for i in range(6)), ("b", 6, 2), ("b", 7, 2)]
+    assert join_counted(rows, counts.limit(0), "k", "count", most).count() == 0
+
+
 def test_common_prefix_intervals():
     words = sorted(["banana"[i:] for i in range(6)])
     shared = [0, *(len(os.path.commonprefix(p)) for p in zip(words, words[1:]))]
