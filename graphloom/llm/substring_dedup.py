@@ -234,17 +234,27 @@ def remove_repeats(docs: DataFrame, least: int = 200, id_col: str = "doc_id", te
     def take_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                key, text, runs = (batch.column(c)[i].as_py() for c in range(3))
-                for run in runs:
-                    starts = range(run["first"], run["last"])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([blake2b(text[s:s + least], digest_size=16).digest() for s in starts], pa.binary()),
-                         pa.array([key] * len(starts), pa.int64()), pa.array(starts, pa.int32())], ["string", "key", "start"])
-
-    strings = cut(keyed.select("key", "text").join(wanted.filter("crowded").select("key", "runs"), "key")
-                  .mapInArrow(take_strings, "string binary, key long, start int"))
-    copied = cut(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    counted = join_counted(strings, copied, "string").select("key", "start", (F.col("start") + least).alias("end"))
+                snippet, copies, key, first = (batch.column(c)[i].as_py() for c in range(4))
+                n = len(snippet) - least + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([blake2b(snippet[s:s + least], digest_size=16).digest() for s in range(n)], pa.binary()),
+                     pa.array([copies] * n, pa.int64()), pa.array([key] * n, pa.int64()),
+                     pa.array(range(first, first + n), pa.int32())], ["string", "copies", "key", "start"])
+
+    crowded = cut(keyed.select("key", "text").join(wanted.filter("crowded").select("key", "runs"), "key")
+                  .mapInArrow(take_snippets, "anchor long, key long, first int, snippet binary")
+                  .select("key", "first", "snippet", F.unhex(F.sha2("snippet", 256)).alias("digest")))
+    # equal snippets go as a whole; each of them is taken apart once, for those that share only some of its strings
+    alike = cut(crowded.groupBy("digest", "snippet").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"),
+                                                         F.min("first").alias("first")))
+    whole = join_counted(crowded.select("digest", "key", "first", F.octet_length("snippet").alias("length")),
+                         alike.filter("n > 1").select("digest", "n"), "digest")
+    strings = cut(alike.select("snippet", "n", "key", "first")
+                  .mapInArrow(take_strings, "string binary, copies long, key long, start int"))
+    copied = cut(strings.groupBy("string").agg(F.sum("copies").alias("n")).filter("n > 1"))
+    single = join_counted(strings.filter("copies = 1"), copied, "string")
+    counted = (whole.select("key", F.col("first").alias("start"), (F.col("first") + F.col("length")).alias("end"))
+               .unionByName(single.select("key", "start", (F.col("start") + least).alias("end"))))
     spans = cut(snippets.mapInArrow(find_repeats, "key long, start int, end int").unionByName(counted))
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
