@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from graphloom.functions.ranking import rank_within, sum_of_largest
 from graphloom.operators.loop import cut
 from graphloom.operators.similarity import shared_partner_counts
+from graphloom.plans.fraud.core import risky_accounts_df
 from graphloom.plans.fraud.gold import FraudData
 
 
@@ -204,6 +205,57 @@ def top_spenders_df(clean_payments: DataFrame, k: int = 20) -> DataFrame:
                       F.col("spend_rank").cast("int"), share.alias("top_decile_share"))
 
 
+def night_spenders_df(clean_payments: DataFrame, accounts: DataFrame, min_night_ratio: float = 0.2,
+                      k: int = 15) -> DataFrame:
+    """Largest spenders above the mean of all paying accounts with many payments between midnight and six."""
+    per = cut(clean_payments.groupBy("account_id").agg(
+        F.sum("amount").alias("total_spend"),
+        F.try_divide(F.count_if(F.col("txn_hour").between(0, 5)).cast("double"),
+                     F.count("txn_hour").cast("double")).alias("night_ratio")))
+    order = [F.col("total_spend").desc(), F.col("account_id").asc()]
+    top = (per.filter((F.col("total_spend") > per.agg(F.avg("total_spend")).scalar()) & (F.col("night_ratio") > min_night_ratio))
+           .orderBy(*order).limit(k).withColumn("spend_rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
+    return (accounts.select("account_id", "balance").join(F.broadcast(top), "account_id")
+            .select("account_id", "total_spend", "night_ratio", "balance", "spend_rank"))
+
+
+def pair_review_queue_df(pairs: DataFrame, gold: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most similar account pairs with the risk tier of both accounts."""
+    order = [F.col("similarity_score").desc(), F.col("account_id_a").asc(), F.col("account_id_b").asc()]
+    top = pairs.orderBy(*order).limit(k).withColumn("queue_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    tier = lambda side: gold.select(F.col("account_id").alias(f"account_id_{side}"), F.col("fraud_risk_tier").alias(f"tier_{side}"))
+    return (top.join(tier("a"), "account_id_a", "left").join(tier("b"), "account_id_b", "left")
+            .select("account_id_a", "account_id_b", "similarity_score", "same_community", "tier_a", "tier_b", "queue_rank"))
+
+
+def ring_volume_queue_df(members: DataFrame, rings: DataFrame, clean_payments: DataFrame) -> DataFrame:
+    """Candidate rings by their members' payments, with single and running shares of all payments."""
+    paid = (clean_payments.groupBy("account_id").agg(F.sum("amount").alias("paid"))
+            .join(members.select("account_id", "community_id"), "account_id")
+            .groupBy("community_id").agg(F.sum("paid").alias("paid")))
+    volume = F.coalesce("paid", F.lit(0.0))
+    share = F.try_divide(volume, clean_payments.agg(F.sum("amount")).scalar())
+    # one row for each candidate ring, a table far smaller than its accounts
+    order = Window.orderBy(F.col("payment_volume").desc(), F.col("community_id").asc())
+    return (rings.filter("is_ring_candidate").join(paid, "community_id", "left")
+            .select("community_id", F.col("member_count").cast("bigint").alias("member_count"), volume.alias("payment_volume"),
+                    share.alias("book_share"))
+            .withColumn("volume_rank", F.row_number().over(order).cast("int"))
+            .withColumn("running_share", F.sum("book_share").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+
+
+def ego_network_df(seeds: DataFrame, edges: DataFrame, clean_payments: DataFrame) -> DataFrame:
+    """For each account of ``seeds``: whom it sent money to and which merchants it paid."""
+    ids = seeds.select("account_id").distinct()
+    sent = (edges.withColumnRenamed("src_account_id", "account_id").filter("account_id != dst_account_id").join(ids, "account_id")
+            .select("account_id", F.lit("TRANSFERRED_TO").alias("edge_type"), F.col("dst_account_id").alias("neighbour_id"),
+                    F.col("transfer_count").cast("bigint").alias("event_count"), "total_amount"))
+    paid = (clean_payments.join(ids, "account_id").groupBy("account_id", F.col("merchant_id").alias("neighbour_id"))
+            .agg(F.count(F.lit(1)).alias("event_count"), F.sum("amount").alias("total_amount"))
+            .withColumn("edge_type", F.lit("TRANSACTED_WITH")))
+    return sent.unionByName(paid)
+
+
 def counterparty_concentration_df(transfers: DataFrame) -> DataFrame:
     """Per sender: share to its top three and five receivers, and volume in repeated pairs."""
     pair = transfers.groupBy("src_account_id", "dst_account_id").agg(F.sum("amount").alias("amt"),
@@ -256,6 +308,18 @@ def top_spenders(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_spenders_df(FraudData(spark, base_dir).clean_payments)
 
 
+def night_spenders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that spend more than average, over a fifth of it at night, with their balance."""
+    d = FraudData(spark, base_dir)
+    return night_spenders_df(d.clean_payments, d.accounts)
+
+
+def ego_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receivers and merchants of the accounts with the highest PageRank."""
+    d = FraudData(spark, base_dir)
+    return ego_network_df(risky_accounts_df(d.accounts, d.risk, d.clean_payments), d.edges, d.clean_payments)
+
+
 def counterparty_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sender concentration of transferred money on its top counterparties."""
     return counterparty_concentration_df(FraudData(spark, base_dir).transfers)
@@ -289,6 +353,16 @@ SELECT account_id, total_spend, distinct_merchants, night_ratio, spend_rank, top
 FROM ranked CROSS JOIN share WHERE spend_rank <= 20
 """
 
+NIGHT_SPENDERS_SQL = f"""
+WITH cp AS ({_CP}),
+per AS (SELECT account_id, sum(amount) AS total_spend,
+               count(*) FILTER (WHERE txn_hour BETWEEN 0 AND 5)::DOUBLE / nullif(count(txn_hour), 0) AS night_ratio
+        FROM cp GROUP BY 1),
+top AS (SELECT *, row_number() OVER (ORDER BY total_spend DESC, account_id) AS spend_rank FROM per
+        WHERE total_spend > (SELECT avg(total_spend) FROM per) AND night_ratio > 0.2)
+SELECT account_id, total_spend, night_ratio, balance, spend_rank FROM top JOIN accounts USING (account_id) WHERE spend_rank <= 15
+"""
+
 COUNTERPARTY_CONCENTRATION_SQL = """
 WITH pair AS (SELECT src_account_id, dst_account_id, sum(amount) AS amt, count(*) AS n FROM transfers GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY src_account_id ORDER BY amt DESC, dst_account_id) AS rk FROM pair)

@@ -8,6 +8,9 @@ only sample (cross-ring Jaccard pairs) is drawn with a fixed seed.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -160,7 +163,7 @@ def cohort_jaccard_df(clean_payments: DataFrame, ring_truth: DataFrame, accounts
     npairs = rm.groupBy("ring_id").agg(F.count(F.lit(1)).alias("n")).agg(
         F.sum(F.col("n") * (F.col("n") - 1) / 2)).scalar()
     within = j.agg(F.try_divide(F.coalesce(F.sum("jac"), F.lit(0.0)), npairs).alias("within"))
-    # cross: draw members a (with replacement) and paying accounts b from short
+    # cross: draw members a and paying accounts b, both with replacement, from short
     # hash-ordered lists; drop draws where b shares a ring with a
     lim = 3 * samples
     mem = (rm.select("account_id").distinct().withColumn("h", F.xxhash64(F.lit(seed), F.lit("a"), "account_id"))
@@ -169,10 +172,9 @@ def cohort_jaccard_df(clean_payments: DataFrame, ring_truth: DataFrame, accounts
     payers = (deg.select("account_id").withColumn("h", F.xxhash64(F.lit(seed), F.lit("b"), "account_id"))
               .orderBy("h", "account_id").limit(lim))
     payers = payers.withColumn("pb", F.row_number().over(Window.orderBy("h", "account_id")) - 1)
-    n_mem = mem.count()
-    draws = spark.range(lim).select(
-        F.col("id").alias("draw"), F.col("id").alias("pb"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), F.col("id")), F.lit(max(n_mem, 1))).alias("pa"))
+    drawn = lambda name, n: F.pmod(F.xxhash64(F.lit(seed), F.lit(name), F.col("id")), F.lit(max(n, 1)))
+    draws = spark.range(10 * samples).select(F.col("id").alias("draw"), drawn("draw a", mem.count()).alias("pa"),
+                                             drawn("draw b", payers.count()).alias("pb"))
     pairs = (draws.join(mem.select("pa", F.col("account_id").alias("a")), "pa")
              .join(payers.select("pb", F.col("account_id").alias("b")), "pb"))
     ra = rm.select(F.col("account_id").alias("a"), "ring_id")
@@ -450,16 +452,17 @@ def referential_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_drift(spark: SparkSession, base_dir: str, pct: float = 5.0) -> DataFrame:
     """Compare this run's headline metrics with the saved baseline.
 
-    The first run saves its metrics as the baseline; later runs compare with it.
+    The first run on a data folder saves its metrics as that folder's baseline; later runs
+    compare with it. Only a missing baseline is written, never one that can't be read.
     """
-    d = FraudData(spark, base_dir)
-    current = run_metrics_df(d)
-    path = table_path(spark, "metric_baseline")
+    current = run_metrics_df(FraudData(spark, base_dir))
+    path = table_path(spark, f"metric_baseline/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}")
     try:
         baseline = spark.read.parquet(path)
-        baseline.count()
-    except Exception:
-        current.write.mode("overwrite").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        current.write.parquet(path)
         baseline = spark.read.parquet(path)
     return metric_drift_df(baseline, current, pct)
 

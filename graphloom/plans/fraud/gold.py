@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from graphloom.functions.ranking import rank_within
 from graphloom.operators.betweenness import betweenness, sample_sources
-from graphloom.operators.graph import undirected_pairs
+from graphloom.operators.graph import undirected_pairs, union_all
 from graphloom.operators.loop import cut
 from graphloom.operators.similarity import top_k_overlap
 from graphloom.plans.fraud.core import (PAGERANK_CTE, account_activity_df, account_pagerank_df, clean_payments_df, load,
@@ -370,6 +370,19 @@ def gold_search_df(ring_comms: DataFrame, k: int = 20) -> DataFrame:
                       "search_rank")
 
 
+def account_search_df(gold: DataFrame, signal: str = "risk", k: int = 20) -> DataFrame:
+    """The ``k`` accounts with the highest risk score, or with ``signal='hub'`` the highest betweenness."""
+    score = {"risk": F.col("risk_score"), "hub": F.coalesce("betweenness_centrality", F.lit(0.0))}[signal]
+    order = [score.desc(), F.col("account_id").asc()]
+    top = gold.orderBy(*order).limit(k).withColumn("search_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    top = top.withColumn("most", F.max("risk_score").over(Window.partitionBy(F.lit(1))))  # over k rows
+    norm = F.when(F.col("most") > 1, F.col("risk_score") / F.col("most")).otherwise(F.col("risk_score"))
+    return top.select("account_id", "risk_score", norm.alias("normalized"),
+                      F.when(norm >= 0.7, "High").when(norm >= 0.4, "Medium").otherwise("Low").alias("band"),
+                      F.greatest(F.coalesce("distinct_counterparty_count", F.lit(0)), F.lit(1)).cast("bigint").alias("degree"),
+                      "community_id", "fraud_risk_tier", "search_rank")
+
+
 def capped_subgraph_df(gold: DataFrame, ring_comms: DataFrame, pairs: DataFrame, n: int = 120) -> DataFrame:
     """Per ring candidate: its n riskiest members and their strongest similarity links."""
     cand = gold.join(ring_comms.filter(F.col("is_ring_candidate")).select("community_id"), "community_id", "left_semi")
@@ -410,17 +423,17 @@ def ring_signal_export_df(members: DataFrame, rings: DataFrame, clean_payments:
 
 def write_ring_exports(members: DataFrame, rings: DataFrame, clean_payments: DataFrame, merchants: DataFrame,
                        edges: DataFrame, root: str) -> None:
-    """One export folder per ring: accounts, payments, merchants and edges, partitioned by community."""
-    m = members.join(rings.select("community_id"), "community_id", "left_semi")
-    m.write.mode("overwrite").partitionBy("community_id").parquet(f"{root}/accounts")
+    """One folder for each ring below ``root``, with its accounts, payments, merchants and edges as JSON lines."""
+    m = members.join(rings.select("community_id"), "community_id", "left_semi").select("community_id", "account_id")
     pay = clean_payments.join(m, "account_id")
-    pay.write.mode("overwrite").partitionBy("community_id").parquet(f"{root}/payments")
-    (pay.select("community_id", "merchant_id").distinct().join(merchants, "merchant_id")
-     .write.mode("overwrite").partitionBy("community_id").parquet(f"{root}/merchants"))
-    ms = m.select(F.col("account_id").alias("src_account_id"), "community_id")
-    md = m.select(F.col("account_id").alias("dst_account_id"), "community_id")
-    (edges.join(ms, "src_account_id").join(md, ["dst_account_id", "community_id"])
-     .write.mode("overwrite").partitionBy("community_id").parquet(f"{root}/edges"))
+    ms = m.withColumnRenamed("account_id", "src_account_id")
+    md = m.withColumnRenamed("account_id", "dst_account_id")
+    tables = {"accounts": m, "payments": pay,
+              "merchants": pay.select("community_id", "merchant_id").distinct().join(merchants, "merchant_id"),
+              "edges": edges.join(ms, "src_account_id").join(md, ["dst_account_id", "community_id"])}
+    lines = [t.select("community_id", F.lit(name).alias("table"), F.to_json(F.struct(*[c for c in t.columns if c != "community_id"]))
+                      .alias("value")) for name, t in tables.items()]
+    union_all(lines).write.partitionBy("community_id", "table").text(root)
 
 
 # --------------------------------------------------------------------------- queries without a grouping input

@@ -140,6 +140,24 @@ def product_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_details_df(products_df(read_table(spark, base_dir, "part")))
 
 
+def merge_product_results_df(found: DataFrame, related: DataFrame) -> DataFrame:
+    """One list per query: search hits by rank, then their related products; each product's first row stays.
+
+    A related product is listed under the first hit that brings it.
+    """
+    hits = found.select("query", "product_id", F.struct(F.lit(0).alias("part"), F.col("result_rank").alias("hit"), F.lit(0).alias("rel"))
+                        .alias("place"), F.lit(None).cast("bigint").alias("via_product_id"))
+    more = (found.select("query", "product_id", "result_rank").join(related, "product_id")
+            .select("query", F.col("related_id").alias("product_id"),
+                    F.struct(F.lit(1).alias("part"), F.col("result_rank").alias("hit"), F.col("rel_rank").alias("rel")).alias("place"),
+                    F.col("product_id").alias("via_product_id")))
+    first = hits.unionByName(more).groupBy("query", "product_id").agg(
+        F.min("place").alias("place"), F.min_by("via_product_id", "place").alias("via_product_id"))
+    position = F.row_number().over(Window.partitionBy("query").orderBy("place", "product_id"))
+    return first.select("query", position.cast("int").alias("position"), "product_id",
+                        F.when(F.col("place.part") == 0, "search").otherwise("related").alias("origin"), "via_product_id")
+
+
 def related_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each product, the five sharing the most category, brand and size links."""
     return related_products_df(products_df(read_table(spark, base_dir, "part")))
