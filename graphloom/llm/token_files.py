@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the ids of all documents, each ended by ``end_id``, in ascending order of ``id_col``.
 
-    Nulls come first and rows of equal id in order of their text. A null text
+    Nulls come first; rows of equal id are ordered by a digest of their text. A null text
     counts as empty. A shard takes whole documents until it has ``shard_ids`` ids.
     An empty table gives files without shards.
     """
@@ -148,8 +148,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield shard(number, owners, texts)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(id_col, text_col).repartitionByRange(parts, id_col, text_col)
-     .sortWithinPartitions(id_col, text_col).mapInArrow(run, schema).write.parquet(path))
+    # the bounds of the ranges are made from sampled keys, so a digest stands in for the text
+    order = [F.col(id_col), F.xxhash64(text_col), F.col(text_col)]
+    (docs.select(id_col, text_col).repartitionByRange(parts, *order[:2])
+     .sortWithinPartitions(*order).mapInArrow(run, schema).write.parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
