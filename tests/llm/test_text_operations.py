@@ -238,6 +238,30 @@ def test_later_runs_of_lines_go(spark, odd):
     assert line_dedup.drop_repeated_lines(odd).count() == odd.count()
 
 
+def test_a_repeated_line_goes_between_any_neighbours(spark):
+    line = "all of these words stand together on one line " * 5
+    table = docs(spark, [f"a\n{line}\nb", f"c\n{line}\nd", line, "a line of its own", "a line of its own", "b"])
+    out = {r.doc_id: (r.text, r.n) for r in line_dedup.drop_repeated_lines(table, count_col="n").collect()}
+    assert out == {0: (f"a\n{line}\nb", 0), 1: ("c\nd", 1), 2: ("", 1), 3: ("a line of its own", 0), 4: ("", 1), 5: ("b", 0)}
+
+
+@pytest.mark.parametrize("least", [1, 2, 5])
+def test_repeated_lines_match_brute_force(spark, least):
+    rng = random.Random(least)
+    texts = ["\n".join(rng.choice(["a", "b", "c", "", "d e", "f g h", "i j k l m n"]) for _ in range(rng.randrange(1, 9))) for _ in range(40)]
+    lines = [[(i, x) for i, x in enumerate(t.split("\n")) if x] for t in texts]
+    seen, gone = set(), {}
+    for d, own in enumerate(lines):
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                run = tuple(x for _, x in own[start:end])
+                if run in seen and len(" ".join(run).split()) >= least:
+                    gone.setdefault(d, set()).update(i for i, _ in own[start:end])
+                seen.add(run)
+    out = {r.doc_id: r.n for r in line_dedup.drop_repeated_lines(docs(spark, texts), least, count_col="n").collect()}
+    assert out == {d: len(gone.get(d, ())) for d in range(len(texts))}
+
+
 def test_url_rules_and_mined_rules(spark):
     urls = ["https://A.Example.org/es/x?q", "http://example.org/en/12", "http://x.org", "ftp://b.com/de/1", None, "nothing",
             "http://notorg/es/", *[f"http://junk{i % 3}.test/casino/{i}" for i in range(30)], *[f"http://ok.test/news/{i}" for i in range(30)]]
