@@ -89,6 +89,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by listed rules or by rules mined from labels."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    found = url_filter.filter_urls(pages, read_table(spark, data_dir, "labels"), URL_RULES)
+    _, path = url_filter.split_url(F.col("url"))
+    document = F.regexp_extract(path, r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")  # a page's path ends with its document's id
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", document.alias("doc_id"))
+    found = url_filter.filter_urls(pages, read_table(spark, data_dir, "labels"), URL_RULES, id_col="doc_id")
     return found.select("page_id", "host", "path", "rule", "verdict")

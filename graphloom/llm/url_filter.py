@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators.loop import cut
+
 BAD = "label=bad"
 
 
@@ -37,19 +39,25 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
 
 
 def mine_rules(pages: DataFrame, labels: DataFrame, url_col: str = "url", id_col: str = "page_id",
-               label_id: str = "doc_id", min_support: float = 0.001, min_confidence: float = 0.6) -> list[list[str]]:
+               label_id: str = "doc_id", min_support: float = 0.001, min_confidence: float = 0.6,
+               min_pages: int = 10) -> list[list[str]]:
     """Token combinations that go with bad labels (low quality or toxic), the shortest ones that suffice.
 
-    Support is the share of all labelled pages, so at most ``1 / min_support`` disjoint
-    combinations exist whatever the size of the input. Without labelled pages there are no rules.
+    ``id_col`` of a page is the id that its label has. Support is the share of all labelled
+    pages, so at most ``1 / min_support`` disjoint combinations exist whatever the size of the
+    input. On few pages that share is met by chance, so ``min_pages`` bad pages are needed too.
     """
     url = F.col(f"`{url_col}`")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labelled = labels.groupBy(F.col(label_id).alias("_id")).agg(F.max(F.coalesce(bad, F.lit(False))).alias("bad"))
-    baskets = (pages.select(F.col(f"`{id_col}`").alias("_id"), url_tokens(*split_url(url), url).alias("items"))
+    baskets = cut(pages.select(F.col(f"`{id_col}`").alias("_id"), url_tokens(*split_url(url), url).alias("items"))
                .join(labelled, "_id")
                .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    n = baskets.count()
+    if n < max(min_pages, 1):
+        return []
+    least = max(min_support, (min_pages - 0.5) / n)  # half a page less, as the product with n is rounded up
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.filter(F.get("consequent", F.lit(0)) == BAD).select("antecedent").collect()
     rules: list[list[str]] = []
     for rule in sorted((sorted(r["antecedent"]) for r in found), key=lambda r: (len(r), r)):
@@ -78,7 +86,8 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str,
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``, in columns that replace any of the same name.
 
     ``rules`` are ``(verdict, host, path)``. ``rule`` is the host and path of the one that
-    decided, null if none fits; then the mined rules block or allow.
+    decided, null if none fits; then the mined rules block or allow. ``id_col`` and ``mining``
+    are those of ``mine_rules``.
     """
     url = F.col(f"`{url_col}`")
     mined = mine_rules(pages, labels, url_col, id_col, **mining)

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, exact_dedup, line_dedup, packing, private_data, quality, simhash, substring_dedup, token_files, url_filter
+from graphloom.llm import bpe, exact_dedup, line_dedup, packing, private_data, quality, queries, simhash, substring_dedup, token_files, url_filter
 from graphloom.llm.skew import join_counted
 from graphloom.llm.tokens import WordEncoder
 from graphloom.session import checkpoint_dir
@@ -277,6 +277,23 @@ def test_url_rules_and_mined_rules(spark):
     assert url_filter.filter_urls(pages, labels.limit(0), rules).filter("verdict = 'block'").count() == 3
 
 
+def test_labels_hold_for_the_document_in_the_path(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    urls = [f"http://{'junk' if i % 2 else 'fine'}.test/en/{1000 + i}{ends[i % 5]}" for i in range(60)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(1000 + i, 1 - i % 2, 0) for i in range(60)] + [(i, i % 2, 0) for i in range(60)]  # the latter are of other documents
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    out = {r.page_id: r.verdict for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert out == {i: "block" if i % 2 else "allow" for i in range(60)}
+
+
+def test_few_bad_pages_make_no_rule(spark):
+    pages = spark.createDataFrame([(i, f"http://site{i // 10}.test/a") for i in range(100)], "page_id long, url string")
+    labels = lambda bad: spark.createDataFrame([(i, int(i >= bad), 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    assert url_filter.mine_rules(pages, labels(9)) == []
+    assert url_filter.mine_rules(pages, labels(10)) == [["host1=site0"]]
+
+
 def test_digest_of_normal_text(spark):
     row = exact_dedup.exact_duplicates(docs(spark, [" a\r\n b "])).first()
     assert bytes(row.digest).hex() == hashlib.sha256(b" a b ").hexdigest()
