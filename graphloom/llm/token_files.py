@@ -7,8 +7,9 @@ of ids that it expands to, so a reader finds any position by a running sum and
 expands only the symbols that it needs.
 
 A round replaces many pairs at once. To keep them from overlapping, every symbol
-is either a left or a right half in a round, so no occurrence shares a symbol with
-another one.
+is either a left or a right half in a round, or it pairs with itself only, so no
+occurrence shares a symbol with another one. Rounds go on until no pair is frequent
+enough, so a passage that occurs often ends up as few symbols, however long it is.
 """
 
 from __future__ import annotations
@@ -28,21 +29,25 @@ FILE_SCHEMA = ("part int, shard int, doc_ids array<{kind}>, doc_tokens array<lon
                "rules binary, lengths binary, symbols binary")
 
 
-def compress(ids: np.ndarray, rounds: int = 4, min_count: int = 12, most: int = 4000) -> tuple[int, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, min_count: int = 12, most: int = 4000) -> tuple[int, np.ndarray, np.ndarray]:
     """Re-Pair: ``(base, rules, symbols)``. Symbol ``base + i`` stands for the pair ``rules[i]``.
 
-    At most ``most`` rules are made in a round, the most frequent pairs first.
+    No pair is left that occurs ``min_count`` times. At most ``most`` rules are made in a
+    round, the most frequent pairs first; the others wait for the next one.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.int64), []
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         keys = symbols[:-1] << 32 | symbols[1:]
+        # in a row of equal symbols only every other pair counts, as its neighbours overlap it
+        equal = np.flatnonzero(symbols[:-1] == symbols[1:])
+        place = np.arange(len(equal))
+        starts = np.maximum.accumulate(np.where(np.diff(equal, prepend=-2) > 1, place, 0))
+        keys[equal[(place - starts) % 2 == 1]] = -1
         # pairs share slots; only those in a slot that is used often enough are counted exactly
         slots = (symbols[:-1] * 40503 + symbols[1:] * 30011) & 0xFFFFF
         often = keys[np.bincount(slots, minlength=0x100000)[slots] >= min_count]
-        pairs, counts = np.unique(often, return_counts=True)
+        pairs, counts = np.unique(often[often >= 0], return_counts=True)
         top = np.argsort(-counts, kind="stable")[:2 * most]
         side: dict[int, int] = {}
         chosen = []
@@ -50,7 +55,10 @@ def compress(ids: np.ndarray, rounds: int = 4, min_count: int = 12, most: int =
             a, b = pair >> 32, pair & 0xFFFFFFFF
             if count < min_count or len(chosen) == most:
                 break
-            if a != b and side.get(a, 0) == 0 and side.get(b, 1) == 1:
+            if a == b and a not in side:
+                side[a] = 2
+                chosen.append(pair)
+            elif a != b and side.get(a, 0) == 0 and side.get(b, 1) == 1:
                 side[a], side[b] = 0, 1
                 chosen.append(pair)
         if not chosen:
@@ -81,18 +89,22 @@ def rule_lengths(base: int, rules: np.ndarray) -> np.ndarray:
 
 def expand(base: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Ids of the given symbols."""
+    lengths = rule_lengths(base, rules)
+
+    def size(of: np.ndarray) -> np.ndarray:
+        out, made = np.ones(len(of), np.int64), of >= base
+        out[made] = lengths[of[made] - base]
+        return out
+
     symbols = symbols.astype(np.int64)
-    while len(symbols):
+    sizes = size(symbols)
+    out, at = np.empty(int(sizes.sum()), np.int64), np.cumsum(sizes) - sizes
+    while len(symbols):  # each symbol's place is known, so a pass only touches what is still to be expanded
         made = symbols >= base
-        if not made.any():
-            break
-        place = np.arange(len(symbols)) + np.concatenate([[0], np.cumsum(made)[:-1]])
-        out = np.empty(len(symbols) + int(made.sum()), np.int64)
-        pairs = rules[symbols[made] - base]
-        out[place[~made]] = symbols[~made]
-        out[place[made]], out[place[made] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = out
-    return symbols
+        out[at[~made]] = symbols[~made]
+        pairs, at = rules[symbols[made] - base], at[made]
+        symbols, at = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([at, at + size(pairs[:, 0])])
+    return out
 
 
 def read_range(base: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int, n: int) -> np.ndarray:

@@ -217,6 +217,21 @@ def test_grammar_reads_ranges():
         assert (token_files.read_range(base, rules, lengths, symbols, start, n) == ids[start:start + n]).all()
 
 
+def test_grammar_goes_on_while_pairs_are_frequent():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 30_000, 500)
+    copies = np.concatenate([np.append(passage, 30_000 + i) for i in range(300)])
+    for ids in (copies, np.full(5001, 7), rng.integers(0, 3, 9000), np.repeat(rng.integers(0, 5, 3000), 3)):
+        base, rules, symbols = token_files.compress(ids.astype(np.uint32))
+        assert (token_files.expand(base, rules, symbols) == ids).all()
+        places, last = {}, {}
+        for i, pair in enumerate(zip(symbols[:-1].tolist(), symbols[1:].tolist())):
+            if last.get(pair) != i - 1:  # overlapping ones count once
+                places[pair], last[pair] = places.get(pair, 0) + 1, i
+        assert max(places.values(), default=0) < 12
+    assert len(token_files.compress(copies.astype(np.uint32))[2]) < 300 * 4
+
+
 def test_packing_is_gapless_and_tight(spark, odd, word_file):
     rows = packing.pack_documents(odd, word_file, size=64).collect()
     filled = {}
