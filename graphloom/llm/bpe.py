@@ -124,11 +124,11 @@ class Transducer:
         return b",".join(map(self.texts.__getitem__, pieces))
 
 
-def decode_bytes(ids: Iterable[int], tokens: dict[int, bytes]) -> bytes:
+def decode_bytes(ids: Iterable[int | bytes], tokens: dict[int | bytes, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, ids))
 
 
-def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) -> Iterator[str]:
+def decode_stream(chunks: Iterable[Iterable[int | bytes]], tokens: dict[int | bytes, bytes]) -> Iterator[str]:
     """Text of id chunks as they arrive; an unfinished character waits for its remaining bytes."""
     utf8 = codecs.getincrementaldecoder("utf-8")("replace")
     for ids in chunks:
@@ -136,6 +136,11 @@ def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) ->
     yield utf8.decode(b"", final=True)
 
 
+def decode_text(ids: list[int | bytes], tokens: dict[int | bytes, bytes], chunk: int = 4096) -> str:
+    """Text of all ``ids``, decoded as a stream of ``chunk`` ids at a time."""
+    return "".join(decode_stream((ids[at:at + chunk] for at in range(0, len(ids), chunk)), tokens))
+
+
 @lru_cache(maxsize=2)
 def _tables(path: str) -> tuple[Transducer, dict[bytes, bytes]]:
     ranks = read_ranks(path)
@@ -160,7 +165,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
                 split = [x.split(b",") if x else [] for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(map(len, split), pa.int64()), pa.array(ids, pa.binary()),
-                     pa.array([b"".join(map(tokens.__getitem__, x)) for x in split], pa.binary())],
+                     pa.array([decode_text(x, tokens).encode() for x in split], pa.binary())],
                     ["id", "n_tokens", "ids", "decoded"])
 
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, n_tokens long, ids binary, decoded binary")

@@ -208,6 +208,14 @@ def test_token_files_round_trip(spark, odd, word_file):
         at += r.n_tokens
 
 
+def test_characters_come_out_whole_over_chunks():
+    text = "é😀 ß"
+    tokens = {str(i).encode(): bytes([b]) for i, b in enumerate(text.encode())}
+    for chunk in (1, 2, 3, 100):
+        assert bpe.decode_text(list(tokens), tokens, chunk) == text
+    assert bpe.decode_text([], tokens) == ""
+
+
 def test_grammar_reads_ranges():
     ids = np.random.default_rng(1).integers(0, 9, 5000).astype(np.uint32)
     base, rules, symbols = token_files.compress(ids)
