@@ -134,3 +134,22 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: st
     first = pos.groupBy(*group_cols).agg(F.min("_g").alias("_g0"))
     return (pos.join(first, group_cols).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
             .drop("_pid", "_mid", "_base", "_start", "_g", "_g0"))
+
+
+def sums_before(df: DataFrame, order_col: str, cols: list[str]) -> DataFrame:
+    """``df`` with ``<col>_before`` for each of ``cols``: its sum over all rows of smaller ``order_col``.
+
+    ``order_col`` must be unique. A window over the whole table would sort it in one
+    task; here a range-partitioned sort spreads it, each partition has its own running
+    sum, and the sums of the partitions before it (one row each) are added.
+    """
+    from graphloom.operators.loop import cut
+
+    placed = cut(df.orderBy(order_col).select("*", F.spark_partition_id().alias("_pid")))
+    parts = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    rows = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0))
+    starts = (placed.groupBy("_pid").agg(*[F.sum(c).alias(f"_{c}") for c in cols])
+              .select("_pid", *[before(f"_{c}", parts).alias(f"_{c}_start") for c in cols]))
+    return (placed.withColumns({f"_{c}_own": before(c, rows) for c in cols}).join(F.broadcast(starts), "_pid")
+            .select(*df.columns, *[(F.col(f"_{c}_start") + F.col(f"_{c}_own")).alias(f"{c}_before") for c in cols]))

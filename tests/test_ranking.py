@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from graphloom.functions.ranking import kth_smallest, rank_within, sum_of_largest, top_n
+from graphloom.functions.ranking import kth_smallest, rank_within, sum_of_largest, sums_before, top_n
+from graphloom.plans.fraud.ml import score_evaluation_df
 
 
 def test_rank_within_matches_sorting(spark):
@@ -43,3 +44,20 @@ def test_one_dominant_value_in_a_large_table(spark):
     assert kth_smallest(df, "x", n) == 2.0 and kth_smallest(df, "x", 30_000) == 1.0
     assert sum_of_largest(df, "x", 50_500) == 50_501.0
     assert top_n(df, "x", "id", 3).count() == 3
+
+
+def test_running_sums_match_plain_python(spark):
+    rows = [(None if i == 0 else i / 4.0, i % 7, i % 3) for i in range(2000)]
+    out = sums_before(spark.createDataFrame(rows, "x double, p long, n long").repartition(7), "x", ["p", "n"])
+    got = {r.x: (r.p, r.n, r.p_before, r.n_before) for r in out.collect()}
+    p = n = 0
+    for x, own_p, own_n in rows:
+        assert got[x] == (own_p, own_n, p, n)
+        p, n = p + own_p, n + own_n
+
+
+def test_roc_points(spark):
+    scored = spark.createDataFrame([(3.0, True), (2.0, True), (2.0, False), (1.0, False)], "score double, label boolean")
+    summary, roc = score_evaluation_df(scored)
+    assert summary.first().auc == 0.875
+    assert {tuple(r) for r in roc.collect()} == {(3.0, 0.5, 0.0), (2.0, 1.0, 0.5), (1.0, 1.0, 1.0)}
