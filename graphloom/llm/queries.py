@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, exact_dedup, line_dedup, packing, private_data, quality, simhash, substring_dedup, token_files, url_filter
+from graphloom.llm import (bpe, collocations, exact_dedup, line_dedup, packing, pieces, private_data, quality, simhash, spelling,
+                           substring_dedup, token_files, url_filter)
+from graphloom.operators.loop import cut
 from graphloom.session import checkpoint_dir
 from graphloom.sources.tables import read_table
 
@@ -94,3 +96,30 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", document.alias("doc_id"))
     found = url_filter.filter_urls(pages, read_table(spark, data_dir, "labels"), URL_RULES, id_col="doc_id")
     return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual spelling of each word of five letters or more that occurs three times.
+
+    To have misspellings to find, one in 97 words loses a letter first, chosen by a checksum.
+    """
+    runs = spelling.letter_runs(read_table(spark, data_dir, "documents"), least=5)
+    mark = F.crc32(F.concat(F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(":"), F.col("run")))
+    at = (mark % F.length("run")).cast("int")
+    cut_short = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
+    words = runs.select(F.when(mark % 97 == 0, cut_short).otherwise(F.col("run")).alias("word")).filter(F.length("word") >= 5)
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n >= 3")
+    return spelling.spelling_variants(cut(counted))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def sentence_piece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of what they decode to."""
+    found = pieces.encode_pieces(read_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
