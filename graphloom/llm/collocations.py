@@ -27,7 +27,7 @@ BREAKS = b".,;:!?\x0b\x0c\r\t"
 TO_BREAKS = bytes.maketrans(BREAKS, b"\n" * (len(BREAKS) - 1) + b" ")
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-SLICE = 1 << 22  # bytes of text that a task hashes at a time; a longer text makes a longer slice
+SLICE = 1 << 20  # bytes of text that a task hashes at a time; a longer text makes a longer slice
 
 
 class Polynomial:
@@ -132,13 +132,13 @@ def _seed(lang: str) -> int:
 
 
 def _hashed(texts: DataFrame) -> DataFrame:
-    """``(lang, words, piece)``: for each slice the hashes of its words and the numbers of their pieces."""
+    """``(lang, words, breaks)``: for each slice the hashes of its words and a bit for each that begins a piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in _slices(batches, Polynomial()):
             yield pa.RecordBatch.from_pydict({"lang": [lang], "words": pa.array([own.words.tobytes()], pa.binary()),
-                                              "piece": pa.array([own.piece.tobytes()], pa.binary())})
+                                              "breaks": pa.array([np.packbits(np.diff(own.piece, prepend=0) > 0).tobytes()], pa.binary())})
 
-    return texts.mapInArrow(run, "lang string, words binary, piece binary")
+    return texts.mapInArrow(run, "lang string, words binary, breaks binary")
 
 
 def _frequent(hashed: DataFrame, n: int, least: int, frequent: list) -> DataFrame:
@@ -147,8 +147,9 @@ def _frequent(hashed: DataFrame, n: int, least: int, frequent: list) -> DataFram
         hashes = Polynomial()
         known = [b.value for b in frequent]
         for batch in batches:
-            for lang, words, piece in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                words, piece = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(piece.as_buffer(), np.int32)
+            for lang, words, breaks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                words = np.frombuffer(words.as_buffer(), np.uint64)
+                piece = np.cumsum(np.unpackbits(np.frombuffer(breaks.as_buffer(), np.uint8), count=len(words)), dtype=np.int32)
                 for _, found in runs(words, piece, n, _seed(lang), hashes, known):
                     pass
                 found, count = np.unique(found, return_counts=True)
