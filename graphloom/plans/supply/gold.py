@@ -62,10 +62,15 @@ def supplier_risk_df(master: DataFrame, pos: DataFrame, shipments: DataFrame) ->
         F.count_if(F.col("status").isin("Delayed", "Lost")).alias("problem_shipments"),
         F.sum("delay_days").alias("delay_total"))
     j = master.join(po, "supplier_id", "left").join(sh, "supplier_id", "left")
-    po_share = F.try_divide(F.col("problematic_pos").cast("double"), F.col("total_pos").cast("double"))
-    sh_share = F.try_divide(F.col("problem_shipments").cast("double"), F.col("total_shipments").cast("double"))
-    score = F.round((1.0 - F.col("reliability_score").cast("double")) * 40.0
-                    + F.coalesce(po_share, F.lit(0.0)) * 35.0 + F.coalesce(sh_share, F.lit(0.0)) * 25.0, 2)
+    # whole numbers over a common denominator, so that half-way hundredths round up exactly
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(12,0)")
+    orders, ships = (F.greatest(count(c), F.lit(1).cast("decimal(12,0)")) for c in ("total_pos", "total_shipments"))
+    unreliable = ((1 - F.col("reliability_score")) * 1000).cast("decimal(4,0)")
+    thousandths = (40 * unreliable * orders * ships + 35_000 * count("problematic_pos") * ships
+                   + 25_000 * count("problem_shipments") * orders)
+    parts = 1000 * orders * ships
+    doubled = 200 * thousandths + parts
+    score = ((doubled - doubled % (2 * parts)) / (2 * parts)).cast("bigint") / 100.0
     out = j.select(
         "supplier_id", "supplier_name", "country", "tier", "reliability_score",
         F.coalesce("total_pos", F.lit(0)).cast("bigint").alias("total_pos"),
@@ -267,9 +272,10 @@ s AS (SELECT supplier_id, count(*) AS total_shipments, count(*) FILTER (WHERE st
              (20 * sum(delay_days) + count(*)) // (2 * count(*)) / 10.0 AS avg_delay FROM sh GROUP BY 1),
 j AS (SELECT m.*, p.total_pos, p.prob, p.v, s.total_shipments, s.on_time, s.bad, s.avg_delay
       FROM m LEFT JOIN p USING (supplier_id) LEFT JOIN s USING (supplier_id)),
-r AS (SELECT *, round((1.0 - reliability_score::DOUBLE) * 40.0
-                      + coalesce(prob::DOUBLE / total_pos::DOUBLE, 0.0) * 35.0
-                      + coalesce(bad::DOUBLE / total_shipments::DOUBLE, 0.0) * 25.0, 2) AS risk_score FROM j)
+w AS (SELECT *, (1000 - reliability_score * 1000)::HUGEINT AS u, coalesce(total_pos, 1)::HUGEINT AS np,
+             coalesce(total_shipments, 1)::HUGEINT AS ns FROM j),
+r AS (SELECT *, (200 * (40 * u * np * ns + 35000 * coalesce(prob, 0) * ns + 25000 * coalesce(bad, 0) * np) + 1000 * np * ns)
+                // (2000 * np * ns) / 100.0 AS risk_score FROM w)
 SELECT supplier_id, supplier_name, country, tier, reliability_score, coalesce(total_pos, 0) AS total_pos,
        coalesce(v::DOUBLE, 0.0) AS total_po_value_usd, coalesce(prob, 0) AS problematic_pos,
        round(prob * 100.0 / total_pos, 1) AS po_problem_rate_pct, coalesce(total_shipments, 0) AS total_shipments,
