@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphloom.llm.rows import whole_row
 from graphloom.operators.loop import cut
 
 
@@ -57,9 +58,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of ``docs`` that stay, with all their columns."""
     kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(
         F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_id"), F.col("digest").alias("_digest"))
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")),
-                              "_digest": _digest(F.col(text_col))})
+    key = F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit(""))
+    keyed = docs.select(whole_row(docs), key.alias("_id"), _digest(F.col(f"`{text_col}`")).alias("_digest"))
     # rows that repeat an id and its text share a key; the join has already put them side by side
     nth = F.row_number().over(Window.partitionBy("_id", "_digest").orderBy("_id", "_digest"))
-    return (keyed.join(kept, ["_id", "_digest"], "left_semi").withColumn("_nth", nth).filter("_nth = 1")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return keyed.join(kept, ["_id", "_digest"], "left_semi").withColumn("_nth", nth).filter("_nth = 1").select("_row.*")

@@ -15,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.rows import whole_row
 from graphloom.llm.skew import join_counted
 from graphloom.operators.loop import cut
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``_id`` and ``_hash``, which repeated rows share."""
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    return docs.withColumns({"_id": F.col(f"`{id_col}`"), "_hash": F.xxhash64(text, F.col(f"`{id_col}`"))})
+    """``(_row, _text, _id, _hash)``: each row whole, its text, and a key that repeated rows share."""
+    text, key = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
+    return docs.select(whole_row(docs), text.alias("_text"), key.alias("_id"), F.xxhash64(F.coalesce(text, F.lit("")), key).alias("_hash"))
 
 
 def _shortest_runs(lines: Column, min_words: int) -> Column:
@@ -47,8 +48,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 2, id_col: str = "doc_id",
     one or more lines with ``min_words`` or more words in all goes if its lines stand together
     in an earlier place too: in a smaller id (nulls last), or further up in the same text.
     """
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    lines = F.filter(F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(
+    lines = F.filter(F.transform(F.split(F.coalesce("_text", F.lit("")), "\n", -1), lambda x, i: F.struct(
         F.xxhash64(x).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))), lambda x: x["words"] > 0)
     rows = cut(_keyed(docs, id_col, text_col).select("_id", "_hash", lines.alias("lines")))
     places = cut(rows.select("_id", "_hash", F.inline(_shortest_runs(F.col("lines"), min_words))))
@@ -69,7 +69,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 2, id_col: str = "doc_
     """
     gone = repeated_lines(docs, min_words, id_col, text_col)
     joined = _keyed(docs, id_col, text_col).join(gone, "_hash", "left")
-    left = F.array_join(F.filter(F.split(F.col(f"`{text_col}`"), "\n", -1), lambda x, i: ~F.array_contains("gone", i)), "\n")
-    out = joined.withColumn(count_col, F.coalesce(F.size("gone"), F.lit(0))) if count_col else joined
-    return (out.withColumn(text_col, F.when(F.col("gone").isNull(), F.col(f"`{text_col}`")).otherwise(left))
-            .select(*[F.col(f"`{c}`") for c in docs.columns], *([count_col] if count_col else [])))
+    left = F.array_join(F.filter(F.split("_text", "\n", -1), lambda x, i: ~F.array_contains("gone", i)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("_text")).otherwise(left)
+    own = [text.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in docs.columns if c != count_col]
+    return joined.select(*own, *([F.coalesce(F.size("gone"), F.lit(0)).alias(count_col)] if count_col else []))

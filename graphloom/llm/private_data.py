@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.rows import whole_row
+
 ROUNDS = 8
 
 #: Kinds of personal data by what they look like; the first that matches at a place counts.
@@ -148,13 +150,14 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text", coun
     ``count_col`` names a column to add with the number of values replaced. Null texts
     stay null; texts without personal data stay as they are.
     """
-    text = F.col(f"`{text_col}`")
-    searched = docs.withColumn("_found", F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
+    text = F.col("_text")
+    rows = docs.select(whole_row(docs), F.col(f"`{text_col}`").alias("_text"))
+    searched = rows.withColumn("_found", F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
     named = searched.withColumn("_named", F.transform("_found", lambda v: pseudonym(v, key)))
     between = F.split(text, ANY, -1)
     joined = F.array_join(F.flatten(F.zip_with(between, F.col("_named"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    out = named
-    if count_col:
-        changed = F.size(F.filter(F.zip_with("_found", "_named", lambda a, b: a != b), lambda x: x))
-        out = out.withColumn(count_col, F.when(F.col("_found").isNull(), 0).otherwise(changed))
-    return out.withColumn(text_col, F.when(F.size("_found") > 0, joined).otherwise(text)).drop("_found", "_named")
+    replaced = F.when(F.size("_found") > 0, joined).otherwise(text)
+    changed = F.size(F.filter(F.zip_with("_found", "_named", lambda a, b: a != b), lambda x: x))
+    count = F.when(F.col("_found").isNull(), 0).otherwise(changed)
+    own = [replaced.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in docs.columns if c != count_col]
+    return named.select(*own, *([count.alias(count_col)] if count_col else []))

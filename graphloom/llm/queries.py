@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,10 @@ def _tokenizer(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Set your own: the default is public."""
-    return spark.conf.get(PSEUDONYM_KEY_CONF, "public-default-key")
+    """The session's key for pseudonyms. One that names none gets a secret of its own, so its pseudonyms hold for that session only."""
+    if not spark.conf.get(PSEUDONYM_KEY_CONF, None):
+        spark.conf.set(PSEUDONYM_KEY_CONF, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY_CONF)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

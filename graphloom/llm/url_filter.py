@@ -38,26 +38,44 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_distinct(F.concat(hosts, words, names))
 
 
+def _together(baskets: DataFrame, least: float) -> DataFrame:
+    """``(token, item)``: tokens that are on exactly the same pages are one item, joined by line feeds.
+
+    FP-growth lists all subsets of the items that pages share, so a long path that many pages
+    have in common must not count as many items. Tokens on fewer than ``least`` pages are left out.
+    """
+    once = lambda seed: F.sum(F.xxhash64(F.lit(seed), "_id").cast("decimal(38,0)"))
+    pages = (baskets.select("_id", F.explode("tokens").alias("token")).filter(~F.contains("token", F.lit("\n")))
+             .groupBy("token").agg(F.count(F.lit(1)).alias("n"), once(1).alias("a"), once(2).alias("b")).filter(F.col("n") >= least))
+    return (pages.groupBy("n", "a", "b").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+            .select(F.explode("tokens").alias("token"), F.array_join("tokens", "\n").alias("item")))
+
+
 def mine_rules(pages: DataFrame, labels: DataFrame, url_col: str = "url", id_col: str = "page_id",
                label_id: str = "doc_id", min_support: float = 0.001, min_confidence: float = 0.6,
                min_pages: int = 10) -> list[list[str]]:
-    """Token combinations that go with bad labels (low quality or toxic), the shortest ones that suffice.
+    """Item combinations that go with bad labels (low quality or toxic), the shortest ones that suffice.
 
-    ``id_col`` of a page is the id that its label has. Support is the share of all labelled
-    pages, so at most ``1 / min_support`` disjoint combinations exist whatever the size of the
-    input. On few pages that share is met by chance, so ``min_pages`` bad pages are needed too.
+    An item is a token, or several joined by line feeds that stand for each other because
+    labelled pages have all or none of them. ``id_col`` of a page is the id that its label has.
+    Support is the share of all labelled pages, so at most ``1 / min_support`` disjoint
+    combinations exist whatever the size of the input. On few pages that share is met by chance,
+    so ``min_pages`` bad pages are needed too.
     """
     url = F.col(f"`{url_col}`")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labelled = labels.groupBy(F.col(label_id).alias("_id")).agg(F.max(F.coalesce(bad, F.lit(False))).alias("bad"))
-    baskets = cut(pages.select(F.col(f"`{id_col}`").alias("_id"), url_tokens(*split_url(url), url).alias("items"))
-               .join(labelled, "_id")
-               .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")))
+    labelled = labels.groupBy(F.col(label_id).alias("_label")).agg(F.max(F.coalesce(bad, F.lit(False))).alias("bad"))
+    baskets = cut(pages.select(F.col(f"`{id_col}`").alias("_label"), url_tokens(*split_url(url), url).alias("tokens")).join(labelled, "_label")
+                  .select(F.monotonically_increasing_id().alias("_id"), "tokens", "bad"))
     n = baskets.count()
     if n < max(min_pages, 1):
         return []
     least = max(min_support, (min_pages - 0.5) / n)  # half a page less, as the product with n is rounded up
-    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(baskets)
+    items = (baskets.select("_id", "bad", F.explode("tokens").alias("token")).join(_together(baskets, least * n), "token")
+             .groupBy("_id", "bad").agg(F.collect_set("item").alias("items")))
+    marked = items.select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items"))
+    empty = baskets.join(items.select("_id"), "_id", "left_anti").select(F.array(F.when(F.col("bad"), F.lit(BAD)).otherwise(F.lit("label=good"))).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(marked.unionByName(empty))
     found = model.associationRules.filter(F.get("consequent", F.lit(0)) == BAD).select("antecedent").collect()
     rules: list[list[str]] = []
     for rule in sorted((sorted(r["antecedent"]) for r in found), key=lambda r: (len(r), r)):
@@ -67,17 +85,25 @@ def mine_rules(pages: DataFrame, labels: DataFrame, url_col: str = "url", id_col
 
 
 def matches(tokens: Column, rules: list[list[str]]) -> Column:
-    """Whether all tokens of some rule are among the distinct ``tokens``."""
+    """Whether the distinct ``tokens`` have one of each item of some rule."""
     if not rules:
         return F.lit(False)
     index: dict[str, list[int]] = {}
-    for number, rule in enumerate(rules):
-        for token in rule:
-            index.setdefault(token, []).append(number)
-    posting = F.create_map(*[x for t, numbers in index.items() for x in (F.lit(t), F.array(*map(F.lit, numbers)))])
+    items = {item: i for i, item in enumerate(sorted({item for rule in rules for item in rule}))}
+    for item, number in items.items():
+        for token in item.split("\n"):
+            index[token] = number
+    number = F.create_map(*[F.lit(x) for pair in index.items() for x in pair])
+    known = F.array_intersect(tokens, F.array(*map(F.lit, index)))  # few are, and only those are looked up
+    hits = F.array_distinct(F.transform(known, lambda t: F.element_at(number, t)))
+    posting: dict[int, list[int]] = {}
+    for i, rule in enumerate(rules):
+        for item in rule:
+            posting.setdefault(items[item], []).append(i)
+    rules_of = F.array(*[F.array(*map(F.lit, posting[i])) for i in range(len(items))])
     sizes = F.array(*[F.lit(len(r)) for r in rules])
-    hits = F.flatten(F.transform(tokens, lambda t: F.coalesce(F.element_at(posting, t), F.array().cast("array<int>"))))
-    return F.exists(F.transform(F.array(hits), lambda h: F.exists(
+    found = F.flatten(F.transform(hits, lambda i: F.get(rules_of, i)))
+    return F.exists(F.transform(F.array(found), lambda h: F.exists(
         F.array_distinct(h), lambda r: F.size(F.filter(h, lambda x: x == r)) == F.get(sizes, r))), lambda x: x)
 
 
