@@ -63,6 +63,8 @@ def connected_components(nodes: DataFrame, edges_df: DataFrame, id_col: str = "i
         if nsig == sig:
             break
         sig = nsig
+    else:
+        raise RuntimeError(f"components still changed after {max_rounds} rounds")
     # at convergence every non-centre node u has the single edge (u, centre)
     label = _both_ways(e).groupBy("u").agg(F.min("v").alias("m"))
     ids = nodes.select(F.col(id_col).alias("u")).distinct()
