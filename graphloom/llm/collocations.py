@@ -131,33 +131,20 @@ def _seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    """``(lang, words, breaks)``: for each slice the hashes of its words and a bit for each that begins a piece."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, own in _slices(batches, Polynomial()):
-            yield pa.RecordBatch.from_pydict({"lang": [lang], "words": pa.array([own.words.tobytes()], pa.binary()),
-                                              "breaks": pa.array([np.packbits(np.diff(own.piece, prepend=0) > 0).tobytes()], pa.binary())})
-
-    return texts.mapInArrow(run, "lang string, words binary, breaks binary")
-
-
-def _frequent(hashed: DataFrame, n: int, least: int, frequent: list) -> DataFrame:
+def _frequent(texts: DataFrame, n: int, least: int, frequent: list) -> DataFrame:
     """Fingerprints of runs of ``n`` words that are counted ``least`` times or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Polynomial()
         known = [b.value for b in frequent]
-        for batch in batches:
-            for lang, words, breaks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                words = np.frombuffer(words.as_buffer(), np.uint64)
-                piece = np.cumsum(np.unpackbits(np.frombuffer(breaks.as_buffer(), np.uint8), count=len(words)), dtype=np.int32)
-                for _, found in runs(words, piece, n, _seed(lang), hashes, known):
-                    pass
-                found, count = np.unique(found, return_counts=True)
-                for at in range(0, len(found), 1 << 16):
-                    yield pa.RecordBatch.from_arrays([pa.array(found[at:at + (1 << 16)].view(np.int64)),
-                                                      pa.array(count[at:at + (1 << 16)], pa.int64())], ["print", "n"])
+        for lang, own in _slices(batches, hashes):
+            for _, found in runs(own.words, own.piece, n, _seed(lang), hashes, known):
+                pass
+            found, count = np.unique(found, return_counts=True)
+            for at in range(0, len(found), 1 << 16):
+                yield pa.RecordBatch.from_arrays([pa.array(found[at:at + (1 << 16)].view(np.int64)),
+                                                  pa.array(count[at:at + (1 << 16)], pa.int64())], ["print", "n"])
 
-    return hashed.mapInArrow(run, "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return texts.mapInArrow(run, "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
 def _read_again(texts: DataFrame, longest: int, frequent: list) -> DataFrame:
@@ -193,10 +180,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, lang_co
     A row of size 0 with an empty phrase holds the number of all words of a language.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang_col}`"), F.lit("und")).alias("lang"), F.col(f"`{text_col}`").alias("text"))
-    hashed = cut(_hashed(texts))
     frequent: list = []
     for n in range(1, longest + 1):
-        frequent.append(broadcast_set(_frequent(hashed, n, least, frequent), F.col("print")))
+        frequent.append(broadcast_set(_frequent(texts, n, least, frequent), F.col("print")))
     found = cut(_read_again(texts, longest, frequent).filter((F.col("n") >= least) | (F.col("size") == 0)))
     for b in frequent:
         b.destroy()
@@ -234,7 +220,9 @@ def collocations(docs: DataFrame, top: int = 2000, longest: int = 4, least: int
     kept = (scored.join(inside, ["lang", "phrase"], "left")
             .filter(F.col("longer").isNull() | (100 * exact("longer") < 80 * exact("a"))))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    rank = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+    # each share of a language's phrases is cut to the best ones first, so that one task never ranks them all
+    shares = kept.withColumn("rank", rank("lang", F.pmod(F.xxhash64("phrase"), F.lit(64)))).filter(F.col("rank") <= top)
+    best = shares.withColumn("rank", rank("lang")).filter(F.col("rank") <= top)
     totals = counted.filter("size = 0").select("lang", "n")
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
