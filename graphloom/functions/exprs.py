@@ -14,26 +14,6 @@ def col_or(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ratio(num: str | Column, den: str | Column) -> Column:
-    """``num / den`` as DOUBLE, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(col_or(num).cast("double"), col_or(den).cast("double"))
-
-
-def round_half_up(c: str | Column, scale: int) -> Column:
-    """Half-up rounding of a double through DECIMAL arithmetic, returned as DOUBLE.
-
-    Plain ``round`` on a DOUBLE rounds the binary value, so 2.675 may come out
-    as 2.67; going through the decimal text form keeps the expected half-up
-    result for values written with few digits.
-    """
-    return F.round(col_or(c).cast("decimal(38,10)"), scale).cast("double")
-
-
-def to_decimal(c: str | Column, precision: int, scale: int) -> Column:
-    """Half-up cast of a double to ``decimal(precision, scale)``."""
-    return F.round(col_or(c).cast("decimal(38,10)"), scale).cast(f"decimal({precision},{scale})")
-
-
 def strip_ws(c: str | Column) -> Column:
     """Remove all Unicode white space at both ends (``trim`` removes only spaces)."""
     return F.regexp_replace(col_or(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
@@ -67,16 +47,6 @@ def valid_vector(a: str | Column) -> Column:
             & (F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x * x) > 0))
 
 
-def band(score: str | Column, high: float, medium: float, labels=("High", "Medium", "Low")) -> Column:
-    s = col_or(score)
-    return F.when(s >= high, labels[0]).when(s >= medium, labels[1]).otherwise(labels[2])
-
-
-def interpolated_percentile(c: str | Column, q: float) -> Column:
-    """Exact percentile with linear interpolation between order statistics."""
-    return F.percentile(col_or(c).cast("double"), F.lit(q))
-
-
 def mean_tenths_half_up(total: str | Column, count: str | Column) -> Column:
     """``round(total / count, 1)`` half up, exactly, for a non-negative integer total.
 

@@ -21,7 +21,7 @@ from graphloom.operators.loop import cut
 from graphloom.operators.similarity import top_k_overlap
 from graphloom.plans.fraud.core import (PAGERANK_CTE, account_activity_df, account_pagerank_df, clean_payments_df, load,
                                         transfer_edges_df)
-from graphloom.sources.tables import ring_anchors, ring_members, with_schema
+from graphloom.sources.tables import ring_anchors, ring_members, with_schema, write_named
 
 # Ring rule of the gold account table: a community is a ring candidate when its
 # size is within these bounds and its mean PageRank exceeds the threshold.
@@ -383,21 +383,30 @@ def account_search_df(gold: DataFrame, signal: str = "risk", k: int = 20) -> Dat
                       "community_id", "fraud_risk_tier", "search_rank")
 
 
-def capped_subgraph_df(gold: DataFrame, ring_comms: DataFrame, pairs: DataFrame, n: int = 120) -> DataFrame:
-    """Per ring candidate: its n riskiest members and their strongest similarity links."""
+def display_members_df(gold: DataFrame, ring_comms: DataFrame, n: int = 120) -> DataFrame:
+    """``(community_id, account_id, risk_score, place)``: the ``n`` riskiest members of each ring candidate, ties by id."""
     cand = gold.join(ring_comms.filter(F.col("is_ring_candidate")).select("community_id"), "community_id", "left_semi")
     w = Window.partitionBy("community_id").orderBy(F.col("risk_score").desc(), F.col("account_id").asc())
-    top = cand.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= n).select("community_id", "account_id")
-    ta = top.select("community_id", F.col("account_id").alias("account_id_a"))
-    tb = top.select("community_id", F.col("account_id").alias("account_id_b"))
+    return cand.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= n).select("community_id", "account_id", "risk_score", "place")
+
+
+def capped_subgraph_df(members: DataFrame, pairs: DataFrame, n: int = 120) -> DataFrame:
+    """Per ring candidate, the strongest similarity links among ``members``: ``3 * n`` of them, but at least 200."""
+    ta = members.select("community_id", F.col("account_id").alias("account_id_a"))
+    tb = members.select("community_id", F.col("account_id").alias("account_id_b"))
     e = pairs.join(ta, "account_id_a").join(tb, ["community_id", "account_id_b"])
-    cap = max(200, 3 * n)
     we = Window.partitionBy("community_id").orderBy(F.col("similarity_score").desc(), F.col("account_id_a").asc(),
                                                     F.col("account_id_b").asc())
-    return (e.withColumn("r", F.row_number().over(we)).filter(F.col("r") <= cap)
+    return (e.withColumn("r", F.row_number().over(we)).filter(F.col("r") <= max(200, 3 * n))
             .select("community_id", "account_id_a", "account_id_b", "similarity_score"))
 
 
+def write_capped_subgraph(gold: DataFrame, ring_comms: DataFrame, pairs: DataFrame, n: int = 120) -> tuple[DataFrame, DataFrame]:
+    """Write what a display of each ring candidate shows: its members, and the links among them. Returns both tables."""
+    members = write_named(display_members_df(gold, ring_comms, n), "capped_subgraph_members", cluster_by=["community_id"])
+    return members, write_named(capped_subgraph_df(members, pairs, n), "capped_subgraph_links", cluster_by=["community_id"])
+
+
 def ring_signal_export_df(members: DataFrame, rings: DataFrame, clean_payments: DataFrame,
                           edges: DataFrame) -> DataFrame:
     """Per ring candidate: member ids, payment totals, merchants and internal edges."""

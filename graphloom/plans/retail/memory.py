@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from graphloom.sources.tables import read_table
+from graphloom.sources.tables import read_table, write_named
 
 # key fragments that mark a property as secret-like; matched in the lower-cased key
 SECRET_KEY_MARKERS = ["authorization", "token", "secret", "password", "credential", "header"]
@@ -200,7 +200,7 @@ def search_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Preferences per user from the event log: the latest value of each event type, first twenty.
+    """Store preferences from the event log, the latest value of each event type, and list each user's first twenty.
 
     Each event is an update of the user's preference for its event type; its
     value is the event's value.
@@ -208,7 +208,7 @@ def user_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     events = read_table(spark, base_dir, "events").filter(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
     updates = events.select("user_id", F.col("event_type").alias("pref_type"),
                             F.col("value").cast("string").alias("pref_value"), F.col("ts").alias("stored_at"))
-    return user_preferences_df(store_preferences(None, updates))
+    return user_preferences_df(write_named(store_preferences(None, updates), "user_preferences", cluster_by=["user_id"]))
 
 
 def response_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
