@@ -10,6 +10,8 @@ need two or three aggregate passes. Ties do not matter for a sum of values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -109,7 +111,7 @@ def top_n(df: DataFrame, key: str, tiebreak: str, n: int) -> DataFrame:
     return above.unionByName(ties.filter(F.col(tiebreak) <= F.lit(t))).drop("_neg")
 
 
-def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: str) -> DataFrame:
+def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: str, kind: str = "int") -> DataFrame:
     """``row_number()`` within each group, without sorting a whole group in one task.
 
     A window partitioned by the group sends every row of a group to one task,
@@ -132,7 +134,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: st
     pos = placed.join(F.broadcast(parts), "_pid").withColumn(
         "_g", F.col("_start") + F.col("_mid") - F.col("_base"))
     first = pos.groupBy(*group_cols).agg(F.min("_g").alias("_g0"))
-    return (pos.join(first, group_cols).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
+    return (pos.join(first, group_cols).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast(kind))
             .drop("_pid", "_mid", "_base", "_start", "_g", "_g0"))
 
 
@@ -153,3 +155,25 @@ def sums_before(df: DataFrame, order_col: str, cols: list[str]) -> DataFrame:
               .select("_pid", *[before(f"_{c}", parts).alias(f"_{c}_start") for c in cols]))
     return (placed.withColumns({f"_{c}_own": before(c, rows) for c in cols}).join(F.broadcast(starts), "_pid")
             .select(*df.columns, *[(F.col(f"_{c}_start") + F.col(f"_{c}_own")).alias(f"{c}_before") for c in cols]))
+
+
+def percentiles(df: DataFrame, col: str, shares: list[float]) -> list[float | None]:
+    """Values at positions ``share * (n - 1)`` of the sorted non-NULL values, interpolated between neighbours (exact).
+
+    Equal values are counted first, and running sums of those counts tell which value
+    stands at a position, so no task holds all values. All None if there are none.
+    """
+    values = (df.select(F.col(col).cast("double").alias("x")).filter("x is not null")
+              .groupBy("x").agg(F.count(F.lit(1)).alias("n")))
+    placed = sums_before(values, "x", ["n"])
+    n = placed.agg(F.sum("n")).first()[0]
+    if not n:
+        return [None] * len(shares)
+    positions = [share * (n - 1) for share in shares]
+    places = sorted({place for p in positions for place in (math.floor(p), math.ceil(p))})
+    holds = lambda place: (F.col("n_before") <= place) & (F.col("n_before") + F.col("n") > place)
+    found = placed.agg(*[F.max(F.when(holds(place), F.col("x"))) for place in places]).first()
+    at = dict(zip(places, found))
+    low = lambda p: at[math.floor(p)]
+    return [low(p) if p == math.floor(p) else (math.ceil(p) - p) * low(p) + (p - math.floor(p)) * at[math.ceil(p)]
+            for p in positions]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from graphloom.functions.ranking import rank_within, sum_of_largest
+from graphloom.functions.ranking import percentiles, rank_within, sum_of_largest
 from graphloom.operators.loop import cut
 from graphloom.operators.similarity import shared_partner_counts
 from graphloom.plans.fraud.core import risky_accounts_df
@@ -96,14 +96,22 @@ def spend_mix_df(clean_payments: DataFrame, merchants: DataFrame, gold: DataFram
 
 def cohort_compare_df(gold: DataFrame, labels: DataFrame) -> DataFrame:
     """Fraud-labelled versus other accounts: means and medians of scores and activity."""
-    j = gold.join(labels.select("account_id", "is_fraud"), "account_id", "left")
-    return j.groupBy("is_fraud").agg(
+    j = cut(gold.join(labels.select("account_id", "is_fraud"), "account_id", "left")
+            .select("is_fraud", "risk_score", "similarity_score", "inbound_transfer_events", "txn_count_30d",
+                    "distinct_counterparty_count"))
+    median = F.lit(None).cast("double")
+    for cohort in (True, False, None):
+        chosen = F.col("is_fraud").eqNullSafe(F.lit(cohort).cast("boolean"))
+        median = F.when(chosen, F.lit(percentiles(j.filter(chosen), "risk_score", [0.5])[0])).otherwise(median)
+    means = j.groupBy("is_fraud").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"), F.avg("risk_score").alias("mean_risk_score"),
-        F.percentile(F.col("risk_score"), F.lit(0.5)).alias("median_risk_score"),
         F.avg("similarity_score").alias("mean_similarity_score"),
         F.avg("inbound_transfer_events").alias("mean_inbound_transfer_events"),
         F.avg("txn_count_30d").alias("mean_txn_count_30d"),
         F.avg("distinct_counterparty_count").alias("mean_counterparties"))
+    return means.select("is_fraud", "accounts", "mean_risk_score", median.alias("median_risk_score"),
+                        "mean_similarity_score", "mean_inbound_transfer_events", "mean_txn_count_30d",
+                        "mean_counterparties")
 
 
 def community_regions_df(gold: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphloom.functions.ranking import percentiles
 from graphloom.operators.graph import arcs_both_ways, union_all
+from graphloom.operators.loop import cut
 from graphloom.plans.fraud.core import PAGERANK_CTE, account_degrees_df
 from graphloom.plans.fraud.gold import FraudData
 from graphloom.sources.tables import read_table, ring_anchors, ring_members
@@ -232,13 +234,10 @@ def column_leakage_df(accounts: DataFrame, labels: DataFrame, clean_payments: Da
 
 def score_distribution_df(scores: DataFrame, metrics: list[str]) -> DataFrame:
     """Interpolated percentiles per metric column of an account-level table."""
-    qs = [0.0, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
-    names = ["p0", "p25", "p50", "p75", "p90", "p99", "p100"]
-    frames = []
-    for m in metrics:
-        frames.append(scores.agg(F.lit(m).alias("metric"), *[
-            F.percentile(F.col(m).cast("double"), F.lit(q)).alias(n) for q, n in zip(qs, names)]))
-    return union_all(frames)
+    shares = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99, "p100": 1.0}
+    scores = cut(scores.select(*metrics))
+    rows = [(m, *percentiles(scores, m, list(shares.values()))) for m in metrics]
+    return scores.sparkSession.createDataFrame(rows, ", ".join(["metric string", *[f"{name} double" for name in shares]]))
 
 
 def precision_at_k_df(risk: DataFrame, labels: DataFrame, k: int = 20, threshold: float = 0.7) -> DataFrame:

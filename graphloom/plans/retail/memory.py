@@ -3,7 +3,7 @@
 Messages, preferences and tool events are append-only rows keyed by session
 or user. Histories are ordered per key with ``sort_array(collect_list(...))``
 (one group per conversation, built with a partial aggregate); event timelines
-number rows with a window per user; JSON payloads are parsed JVM-side.
+are numbered by one sort over all users; JSON payloads are parsed JVM-side.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphloom.functions.ranking import rank_within
 from graphloom.sources.tables import read_table, write_named
 
 # key fragments that mark a property as secret-like; matched in the lower-cased key
@@ -41,8 +42,7 @@ def tool_timeline_df(events: DataFrame) -> DataFrame:
     keys = json_object_keys_strict(F.col("props"))
     # events without a time go last; repeated event ids are ordered by their other columns
     ties = [c for c in ("event_type", "value", "props") if c in events.columns]
-    w = Window.partitionBy("user_id").orderBy(
-        F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties])
+    order = [F.col(c).asc_nulls_last() for c in ("ts", "event_id", *ties)]
 
     def secret(k):
         low = F.lower(k)
@@ -52,9 +52,10 @@ def tool_timeline_df(events: DataFrame) -> DataFrame:
         return cond
 
     parsed = events.select("event_id", "user_id", "ts", *[c for c in ties if c != "event_type"], "event_type",
-                           F.array_distinct(keys).alias("keys"))
-    return parsed.select(
-        "event_id", "user_id", "ts", "event_type", F.row_number().over(w).cast("bigint").alias("seq"),
+                           F.array_distinct(keys).alias("keys"), F.col("user_id").isNull().alias("_nobody"),
+                           F.coalesce("user_id", F.lit(0)).alias("_user"))
+    return rank_within(parsed, ["_nobody", "_user"], order, "seq", "bigint").select(
+        "event_id", "user_id", "ts", "event_type", "seq",
         F.col("keys").isNotNull().alias("is_json"),
         F.array_sort(F.filter("keys", lambda k: ~secret(k))).alias("safe_keys"),
         F.when(F.col("keys").isNull(), F.lit(0)).otherwise(F.size(F.filter("keys", secret)))

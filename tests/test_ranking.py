@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from graphloom.functions.ranking import kth_smallest, rank_within, sum_of_largest, sums_before, top_n
+from graphloom.functions.ranking import kth_smallest, percentiles, rank_within, sum_of_largest, sums_before, top_n
 from graphloom.plans.fraud.ml import score_evaluation_df
 
 
@@ -61,3 +62,12 @@ def test_roc_points(spark):
     summary, roc = score_evaluation_df(scored)
     assert summary.first().auc == 0.875
     assert {tuple(r) for r in roc.collect()} == {(3.0, 0.5, 0.0), (2.0, 1.0, 0.5), (1.0, 1.0, 1.0)}
+
+
+def test_percentiles_interpolate_between_sorted_values(spark):
+    rng = np.random.default_rng(3)
+    values = [*rng.integers(0, 40, 500).astype(float), *rng.normal(size=300)]
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double").repartition(7)
+    shares = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+    assert np.allclose(percentiles(df, "x", shares), np.quantile(values, shares))
+    assert percentiles(df.filter("x is null"), "x", [0.5]) == [None]

@@ -98,13 +98,16 @@ def test_tool_timeline_parses_and_drops_secret_keys(spark):
             (2, 7, "2024-01-01 00:00:01", "call", "not json"),
             (3, 7, "2024-01-01 00:00:01", "call", "[1, 2]"),
             (4, 8, "2024-01-01 00:00:05", "call", None),
-            (5, 8, "2024-01-01 00:00:06", "call", '{"x": 1} trailing')]
+            (5, 8, "2024-01-01 00:00:06", "call", '{"x": 1} trailing'),
+            (6, None, "2024-01-01 00:00:06", "call", None), (7, None, "2024-01-01 00:00:01", "call", "{}"),
+            (8, 0, "2024-01-01 00:00:03", "call", None)]
     df = spark.createDataFrame(rows, "event_id long, user_id long, ts string, event_type string, props string")
     df = df.selectExpr("event_id", "user_id", "cast(ts as timestamp) as ts", "event_type", "props")
     got = {r["event_id"]: (r["seq"], r["is_json"], r["safe_keys"], r["dropped_keys"])
            for r in tool_timeline_df(df).collect()}
     assert got == {1: (3, True, ["a", "b"], 1), 2: (1, False, None, 0), 3: (2, False, None, 0),
-                   4: (1, False, None, 0), 5: (2, False, None, 0)}
+                   4: (1, False, None, 0), 5: (2, False, None, 0), 6: (2, False, None, 0), 7: (1, True, [], 0),
+                   8: (1, False, None, 0)}
 
 
 def test_leak_markers_in_order(spark):
