@@ -31,12 +31,6 @@ MENTIONS = "text_id bigint, passage int, entity_type string, name string"
 GRAPH = ["edge_type", "source_type", "source", "target_type", "target"]
 
 
-def _parts(spark: SparkSession, root: str, versions: list[int], name: str, schema: str) -> DataFrame:
-    """What all ``versions`` added to a table."""
-    paths = [f"{files.version_path(root, v)}/{name}" for v in versions]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
 def _product_edges(products: DataFrame, column: str, edge: str) -> DataFrame:
     return products.filter(~is_blank(column)).select(
         F.lit(edge).alias("edge_type"), F.lit("product").alias("source_type"), F.col("product_id").cast("string").alias("source"),
@@ -81,7 +75,7 @@ def refresh_knowledge_graph(spark: SparkSession, root: str, products: DataFrame
     batch = {"products": products, "terms": terms, "documents": None if texts is None else e.product_documents_df(texts)}
     old, new = {}, {}
     for name, (key, schema) in INPUTS.items():
-        old[name] = _parts(spark, root, versions, name, schema)
+        old[name] = files.read_parts(spark, root, versions, name, schema)
         rows = spark.createDataFrame([], schema) if batch[name] is None else batch[name].select(*old[name].columns)
         fresh = rows.filter(F.col(key).isNotNull()).join(old[name].select(key), key, "left_anti").dropDuplicates([key])
         new[name] = files.write_version(fresh.select(*old[name].columns), root, version, name)
@@ -89,7 +83,7 @@ def refresh_knowledge_graph(spark: SparkSession, root: str, products: DataFrame
         return files.read_version(spark, root, versions[-1], "edges")
 
     whole = {name: old[name].unionByName(new[name]) for name in INPUTS}
-    seen = _parts(spark, root, versions, "mentions", MENTIONS)
+    seen = files.read_parts(spark, root, versions, "mentions", MENTIONS)
     found = e.extract_entities_df(e.passages_df(new["documents"]), whole["terms"])
     if versions and new["terms"].limit(1).count():
         again = e.extract_entities_df(e.passages_df(old["documents"]), new["terms"])

@@ -65,6 +65,12 @@ def read_version(spark: SparkSession, root: str, version: int, name: str, schema
     return reader.parquet(path)
 
 
+def read_parts(spark: SparkSession, root: str, versions: list[int], name: str, schema: str) -> DataFrame:
+    """What all ``versions`` added to table ``name``; empty if there are none."""
+    paths = [f"{version_path(root, v)}/{name}" for v in versions]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def latest_batch(spark: SparkSession, path: str) -> int:
     """Number of the last micro-batch that a file stream committed to ``path``; -1 before any."""
     fs, p = _fs(spark, f"{path}/_spark_metadata")
