@@ -5,6 +5,9 @@ symbols that are one edit away can be listed, and those that are the reduced for
 counted word are joined. Two words one letter apart have reduced forms that are equal or one
 edit apart, so no pair is missed; pairs that only look alike are taken out on the words
 themselves.
+
+Joins ask for a shuffle. Written words take few bytes and a neighbourhood has many rows for each
+of them, so a broadcast chosen by file size would bring a large table to one machine.
 """
 
 from __future__ import annotations
@@ -109,7 +112,7 @@ def near_words(words: DataFrame) -> DataFrame:
     keyed = cut(_keyed(words.select("word", "n")))
     known = broadcast_set(keyed, F.col("form"))
     others = keyed.select("form", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return _neighbourhoods(keyed, known).join(others, "form").filter(F.levenshtein("word", "other", 1) == 1).drop("form")
+    return _neighbourhoods(keyed, known).join(others.hint("merge"), "form").filter(F.levenshtein("word", "other", 1) == 1).drop("form")
 
 
 def spelling_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
@@ -123,16 +126,16 @@ def spelling_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     best = F.min(F.struct((-F.col("other_n")).alias("minus"), "other")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     usual = -F.col("best.minus") >= F.col("n") * ratio
-    found = cut(words.select("word", "n").join(near, "word", "left").select(
+    found = cut(words.select("word", "n").join(near.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("best.other")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(usual, -F.col("best.minus")).alias("form_n")))
     # counts rise along the way from a word to its root, so there are no circles; each round doubles the steps taken
     ways = found.filter("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = ways.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ways = cut(ways.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        ways = cut(ways.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         if not ways.filter("moved").limit(1).count():
             break
         ways = ways.drop("moved")
-    return (found.join(ways.drop("moved"), "word", "left")
+    return (found.join(ways.drop("moved").hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

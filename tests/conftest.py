@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -36,3 +38,14 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf01(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def broadcasts():
+    """How many broadcasts the plan of a DataFrame has."""
+    def count(df) -> int:
+        shown = io.StringIO()
+        with contextlib.redirect_stdout(shown):
+            df.explain()
+        return shown.getvalue().count("BroadcastExchange")
+    return count

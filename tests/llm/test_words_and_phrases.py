@@ -116,6 +116,12 @@ def test_spelling_variants_match_brute_force(spark):
     assert spelling.spelling_variants(words.limit(0)).count() == 0
 
 
+def test_near_words_bring_no_table_to_one_machine(spark, tmp_path, broadcasts):
+    spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    assert broadcasts(spelling.spelling_variants(spark.read.parquet(f"{tmp_path}/words"))) == 0
+    assert broadcasts(spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))) == 0
+
+
 def test_letter_runs_of_odd_rows(spark):
     found = Counter((r["id"], r["run"]) for r in spelling.letter_runs(odd_documents(spark), least=4).collect())
     assert found[3, "york"] == 4 and found[None, "york"] == 2 and found[4, "hall"] == 8000 and found[5, "x" * 30_000] == 1
