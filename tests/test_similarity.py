@@ -87,3 +87,9 @@ def test_small_set_top_k_matches_brute_force(spark):
     want = _brute_top_k(rows, 5, "shared", 1)
     for a, lst in want.items():
         assert [(b, s) for _, b, s in sorted(got.get(a, []))] == [(b, s) for b, s in lst]
+
+
+def test_small_set_top_k_brings_no_table_to_one_machine(spark, broadcasts):
+    from graphloom.operators.similarity import top_k_shared_small_sets
+    df = spark.createDataFrame([(n, f"c{n % 3}") for n in range(20)], "node long, item string")
+    assert broadcasts(top_k_shared_small_sets(df, k=5)) == 0
