@@ -14,7 +14,9 @@ and a query joins on one gram it must contain: the whole query when it is at
 most three characters long, else its rarest trigram. Only those candidates are
 checked with ``contains``. Per-query top-k uses ``row_number`` and a filter,
 which Spark turns into a partial limit before the shuffle, so a query matching
-a third of the catalogue still moves only k rows per task.
+a third of the catalogue still moves only k rows per task. The grams are many
+times larger than the product file they come from, so joins with them ask for a
+shuffle instead of a broadcast chosen by file size.
 """
 
 from __future__ import annotations
@@ -90,11 +92,11 @@ def search_products_df(products: DataFrame, queries: DataFrame, k: int = SEARCH_
     long_q = q.filter(F.length("q") > GRAM)
     tri = long_q.select("query", "q", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("q") - F.lit(GRAM - 1)), lambda s: F.substring("q", s, GRAM))).alias("gram"))
-    rarest = (tri.join(gram_df, "gram", "left")
+    rarest = (tri.join(gram_df.hint("merge"), "gram", "left")
               .groupBy("query", "q").agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), F.col("gram"))).alias("gram")))
     probe = short.unionByName(rarest)
-    cand = (probe.join(grams, "gram")
-            .join(products.select("product_id", F.lower("name").alias("n"), "price"), "product_id")
+    cand = (probe.join(grams.hint("merge"), "gram")
+            .join(products.select("product_id", F.lower("name").alias("n"), "price").hint("merge"), "product_id")
             .filter(F.col("n").contains(F.col("q"))))
     w = Window.partitionBy("query").orderBy(F.col("product_id").asc())
     top = cand.withColumn("result_rank", F.row_number().over(w)).filter(F.col("result_rank") <= k)
@@ -147,7 +149,7 @@ def merge_product_results_df(found: DataFrame, related: DataFrame) -> DataFrame:
     """
     hits = found.select("query", "product_id", F.struct(F.lit(0).alias("part"), F.col("result_rank").alias("hit"), F.lit(0).alias("rel"))
                         .alias("place"), F.lit(None).cast("bigint").alias("via_product_id"))
-    more = (found.select("query", "product_id", "result_rank").join(related, "product_id")
+    more = (found.select("query", "product_id", "result_rank").join(related.hint("merge"), "product_id")
             .select("query", F.col("related_id").alias("product_id"),
                     F.struct(F.lit(1).alias("part"), F.col("result_rank").alias("hit"), F.col("rel_rank").alias("rel")).alias("place"),
                     F.col("product_id").alias("via_product_id")))

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from graphloom.plans.retail.catalog import search_products_df
+from graphloom.plans.retail.catalog import merge_product_results_df, search_products_df
 from graphloom.plans.retail.knowledge import bm25_search_df, chunk_documents_df, cosine_top_k, embed_df
 from graphloom.plans.retail.memory import json_object_keys_strict, response_leak_check_df, tool_timeline_df
 
@@ -24,6 +24,17 @@ def test_search_matches_substrings_of_any_length(spark):
     assert got == {("red", 1, 1), ("widget", 1, 1), ("a", 5, 1), ("a", 6, 2), ("ab", 5, 1), ("ab", 6, 2)}
 
 
+def test_merged_search_brings_no_table_to_one_machine(spark, tmp_path, broadcasts):
+    spark.createDataFrame([(1, "red widget", 10.0), (2, "gizmo", 20.0)], "product_id long, name string, price double").write.parquet(f"{tmp_path}/p")
+    spark.createDataFrame([(1, 2, 1)], "product_id long, related_id long, rel_rank int").write.parquet(f"{tmp_path}/r")
+    spark.createDataFrame([("red",), ("widget",)], "query string").write.parquet(f"{tmp_path}/q")
+    found = search_products_df(spark.read.parquet(f"{tmp_path}/p"), spark.read.parquet(f"{tmp_path}/q"))
+    merged = merge_product_results_df(found, spark.read.parquet(f"{tmp_path}/r"))
+    assert broadcasts(merged) == 0
+    assert {(r["query"], r["product_id"], r["origin"]) for r in merged.collect()} == {
+        ("red", 1, "search"), ("red", 2, "related"), ("widget", 1, "search"), ("widget", 2, "related")}
+
+
 def test_chunks_overlap_and_link(spark):
     text = "".join(chr(0x4E00 + i % 50) for i in range(2100))  # code points beyond ASCII
     docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
