@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from graphloom.operators import similarity
 from graphloom.operators.similarity import shared_partner_counts, top_k_overlap
 
 
@@ -72,6 +73,34 @@ def test_shared_partner_counts_matches_brute_force(spark):
     assert got == want
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The row counts of all tables written on the way."""
+    counts, cut = [], similarity.cut
+
+    def counted(df):
+        out = cut(df)
+        counts.append(out.count())
+        return out
+    monkeypatch.setattr(similarity, "cut", counted)
+    return counts
+
+
+def _dense_rows():
+    """300 nodes with 3 of 9 items each: 900 memberships, over 30,000 pairs with a common item."""
+    rng = random.Random(5)
+    return [(node, item) for node in range(300) for item in rng.sample(range(9), 3)]
+
+
+def test_top_k_overlap_does_not_write_all_pairs(spark, written):
+    rows = _dense_rows()
+    got = {}
+    for r in top_k_overlap(spark.createDataFrame(rows, "node long, item long"), k=4).collect():
+        got.setdefault(r["node"], {})[r["rank"]] = (r["other"], r["score"])
+    assert {a: [v[n] for n in sorted(v)] for a, v in got.items()} == _brute_top_k(rows, 4, "jaccard", 1)
+    assert max(written) <= len(rows)
+
+
 def test_small_set_top_k_matches_brute_force(spark):
     from graphloom.operators.similarity import top_k_shared_small_sets
     rng = random.Random(13)
