@@ -101,6 +101,16 @@ def test_top_k_overlap_does_not_write_all_pairs(spark, written):
     assert max(written) <= len(rows)
 
 
+def test_shared_partner_counts_does_not_write_all_pairs(spark, written):
+    rows = _dense_rows()
+    sets = {}
+    for n, i in rows:
+        sets.setdefault(n, set()).add(i)
+    got = {r["node"]: r["partners"] for r in shared_partner_counts(spark.createDataFrame(rows, "node long, item long")).collect()}
+    assert got == {a: sum(1 for b in sets if b != a and sets[a] & sets[b]) for a in sets}
+    assert max(written) <= len(rows)
+
+
 def test_small_set_top_k_matches_brute_force(spark):
     from graphloom.operators.similarity import top_k_shared_small_sets
     rng = random.Random(13)
