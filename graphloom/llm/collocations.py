@@ -27,6 +27,7 @@ BREAKS = b".,;:!?\x0b\x0c\r\t"
 TO_BREAKS = bytes.maketrans(BREAKS, b"\n" * (len(BREAKS) - 1) + b" ")
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+COUNTED = np.uint64(0xFFFFFFFFFF000000)  # the bits of a fingerprint that are shuffled; the zeros compress well
 SLICE = 1 << 20  # bytes of text that a task hashes at a time; a longer text makes a longer slice
 
 
@@ -132,14 +133,14 @@ def _seed(lang: str) -> int:
 
 
 def _frequent(texts: DataFrame, n: int, least: int, frequent: list) -> DataFrame:
-    """Fingerprints of runs of ``n`` words that are counted ``least`` times or more."""
+    """The first 40 bits of the fingerprints of runs of ``n`` words that are counted ``least`` times or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Polynomial()
         known = [b.value for b in frequent]
         for lang, own in _slices(batches, hashes):
             for _, found in runs(own.words, own.piece, n, _seed(lang), hashes, known):
                 pass
-            found, count = np.unique(found, return_counts=True)
+            found, count = np.unique(found & COUNTED, return_counts=True)
             for at in range(0, len(found), 1 << 16):
                 yield pa.RecordBatch.from_arrays([pa.array(found[at:at + (1 << 16)].view(np.int64)),
                                                   pa.array(count[at:at + (1 << 16)], pa.int64())], ["print", "n"])

@@ -74,6 +74,12 @@ def test_words_that_share_a_hash_are_told_apart():
     assert [[a == b for b in number] for a in number] == [[a == b for b in words] for a in words]
 
 
+def test_fingerprints_are_shuffled_short(spark):
+    rows = [("en", f"w{i} w{i + 1}") for i in range(50)]
+    found = collocations._frequent(spark.createDataFrame(rows, "lang string, text string"), 1, 1, []).collect()
+    assert len(found) == 51 and all(r["print"] % (1 << 24) == 0 for r in found)
+
+
 def test_collocations_of_odd_rows(spark):
     odd = odd_documents(spark)
     rows = [(r.lang, r.text) for r in odd.collect()]
