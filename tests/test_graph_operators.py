@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,32 @@ def test_expand_paths_uses_no_edge_twice(spark):
     roots = spark.createDataFrame([("a",)], "root string")
     rows = sorted((r["depth"], tuple(r["path"]), r["product"]) for r in expand_paths(e, roots, 1, 3, "q").collect())
     assert rows == [(1, ("a", "b"), 2.0), (2, ("a", "b", "a"), 6.0)]
+
+
+@pytest.mark.parametrize("undirected", [True, False])
+def test_betweenness_does_not_depend_on_blocks(spark, monkeypatch, undirected):
+    """Sampled sources on a random graph in several blocks against Brandes' algorithm in plain Python."""
+    rng = random.Random(5)
+    ids = [i * 1_000_003 for i in range(60)]
+    pairs = {(a, b) for a, b in ((rng.choice(ids[:50]), rng.choice(ids[:50])) for _ in range(110)) if a != b}
+    pairs |= {(b, a) for a, b in pairs} if undirected else set()
+    sources, expected = ids[::3], dict.fromkeys(ids, 0.0)
+    for s in sources:
+        far, paths, order = {s: 0}, dict.fromkeys(ids, 0.0) | {s: 1.0}, [s]
+        for v in order:
+            for w in (b for a, b in pairs if a == v):
+                if w not in far:
+                    far[w] = far[v] + 1
+                    order.append(w)
+                if far[w] == far[v] + 1:
+                    paths[w] += paths[v]
+        delta = dict.fromkeys(ids, 0.0)
+        for w in reversed(order[1:]):
+            for v in (a for a, b in pairs if b == w and far.get(a, -9) == far[w] - 1):
+                delta[v] += paths[v] / paths[w] * (1 + delta[w])
+            expected[w] += delta[w] * (0.5 if undirected else 1)
+    monkeypatch.setattr("graphloom.operators.betweenness.BLOCK_NODES", 20)
+    monkeypatch.setattr("graphloom.operators.betweenness.SOURCES_AT_ONCE", 3)
+    got = betweenness(spark.createDataFrame([(i,) for i in ids], "id long"), _edges(spark, [*pairs], "src long, dst long"),
+                      spark.createDataFrame([(s,) for s in sources], "source long"), undirected, batch_size=12)
+    assert {r["id"]: r["betweenness"] for r in got.collect()} == pytest.approx(expected)
