@@ -31,6 +31,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, FloatType, IntegerType, Lo
 from pyspark.sql.window import Window
 
 from graphloom.functions.exprs import is_blank, valid_vector
+from graphloom.operators.loop import cut
 from graphloom.sources.tables import read_table
 
 CHUNK_SIZE = 1000
@@ -39,6 +40,8 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 KNN_K = 5
 SEARCH_K = 10
+BLOCK_ROWS = 32768
+PRODUCTS_AT_ONCE = 4_000_000
 EMBED_DIM = 64
 EMBED_BATCH = 100
 # maximal runs of Unicode letters or digits
@@ -112,36 +115,57 @@ def bm25_search_df(docs: DataFrame, queries: DataFrame, k: int = SEARCH_K, k1: f
 
 # --------------------------------------------------------------------------- vectors
 
+def _highest(sims: np.ndarray, ids: np.ndarray, k: int, digits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, column, value)`` of the ``k`` highest finite values in each row, rounded; ties go to the smaller id."""
+    strides = sims.shape[1] // 64
+    if strides >= k:
+        # k strides have a value this high, so no row's k-th highest is lower
+        tops = sims[:, :strides * 64].reshape(len(sims), 64, strides).max(axis=1)
+        least = np.partition(tops, strides - k, axis=1)[:, strides - k] - 2 * 10.0 ** -digits
+        row, col = np.nonzero(sims >= least[:, None])
+    else:
+        row, col = np.nonzero(sims > -np.inf)
+    value = np.round(sims[row, col], digits)
+    order = np.lexsort((ids[col], -value, row))
+    order = order[np.isfinite(value[order])]
+    row = row[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[place < k], col[order][place < k], value[order][place < k]
+
+
 def _block_count(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
-def cosine_top_k(items: DataFrame, queries: DataFrame | None = None, k: int = KNN_K, block_rows: int = 2048,
+def _meeting_blocks(items: DataFrame, queries: DataFrame, block_rows: int) -> DataFrame:
+    """``(role, id, vec, ib, qb)``: each item once per block of queries, and each query once per block of items."""
+    bi = _block_count(items.count(), block_rows)
+    bq = _block_count(queries.count(), block_rows)
+    item_rows = items.select(F.lit("i").alias("role"), F.col("id"), "vec",
+                             F.pmod(F.xxhash64("id"), F.lit(bi)).alias("ib"),
+                             F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
+    query_rows = queries.select(F.lit("q").alias("role"), F.col("qid").alias("id"), "vec",
+                                F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
+                                F.pmod(F.xxhash64("qid"), F.lit(bq)).alias("qb"))
+    return item_rows.unionByName(query_rows)
+
+
+def cosine_top_k(items: DataFrame, queries: DataFrame | None = None, k: int = KNN_K, block_rows: int = BLOCK_ROWS,
                  exclude_self: bool = True, digits: int = 12) -> DataFrame:
     """Exact cosine top ``k`` items per query vector.
 
     ``items(id, vec)`` and ``queries(qid, vec)`` hold valid float vectors of one
     length; without ``queries`` every item is a query against all others.
     Scores are rounded to ``digits`` places before ranking so that ties are
-    decided by the smaller id, not by floating-point noise. Returns
-    ``(qid, id, cosine, rank)``.
+    decided by the smaller id, not by floating-point noise. Each vector is sent
+    once for every block of the other side, so large blocks keep the shuffle
+    small; a task multiplies them in parts. Returns ``(qid, id, cosine, rank)``.
     """
-    it = items.select(F.col("id").cast("long").alias("id"), F.col("vec").cast("array<double>").alias("vec"))
-    it = it.filter(valid_vector("vec"))
-    qs = it.select(F.col("id").alias("qid"), "vec") if queries is None else queries.select(
-        F.col("qid").cast("long").alias("qid"), F.col("vec").cast("array<double>").alias("vec")).filter(
-        valid_vector("vec"))
-    n_items = it.count()
-    n_queries = n_items if queries is None else qs.count()
-    bi = _block_count(n_items, block_rows)
-    bq = _block_count(n_queries, block_rows)
-    item_rows = it.select(F.lit("i").alias("role"), F.col("id"), "vec",
-                          F.pmod(F.xxhash64("id"), F.lit(bi)).alias("ib"),
-                          F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
-    query_rows = qs.select(F.lit("q").alias("role"), F.col("qid").alias("id"), "vec",
-                           F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
-                           F.pmod(F.xxhash64("qid"), F.lit(bq)).alias("qb"))
-    rows = item_rows.unionByName(query_rows)
+    valid = valid_vector(F.col("vec").cast("array<double>"))
+    it = cut(items.select(F.col("id").cast("long").alias("id"), "vec").filter(valid))
+    qs = it.select(F.col("id").alias("qid"), "vec") if queries is None else cut(
+        queries.select(F.col("qid").cast("long").alias("qid"), "vec").filter(valid))
+    rows = _meeting_blocks(it, qs, block_rows)
     schema = StructType([StructField("qid", LongType()), StructField("id", LongType()),
                          StructField("cosine", DoubleType())])
 
@@ -154,21 +178,17 @@ def cosine_top_k(items: DataFrame, queries: DataFrame | None = None, k: int = KN
         im = np.vstack(i["vec"].to_numpy()).astype(np.float64)
         qm /= np.linalg.norm(qm, axis=1, keepdims=True)
         im /= np.linalg.norm(im, axis=1, keepdims=True)
-        sims = np.round(qm @ im.T, digits)
         qids = q["id"].to_numpy()
         iids = i["id"].to_numpy()
-        if exclude_self:
-            sims = np.where(qids[:, None] == iids[None, :], -np.inf, sims)
-        out_q, out_i, out_s = [], [], []
-        for r in range(len(qids)):
-            row = sims[r]
-            order = np.lexsort((iids, -row))
-            order = order[np.isfinite(row[order])][:k]
-            out_q.append(np.full(len(order), qids[r]))
-            out_i.append(iids[order])
-            out_s.append(row[order])
-        return pd.DataFrame({"qid": np.concatenate(out_q), "id": np.concatenate(out_i),
-                             "cosine": np.concatenate(out_s)})
+        found = []
+        step = max(1, PRODUCTS_AT_ONCE // len(iids))
+        for at in range(0, len(qids), step):
+            sims = qm[at:at + step] @ im.T
+            if exclude_self:
+                sims[qids[at:at + step, None] == iids] = -np.inf
+            row, col, value = _highest(sims, iids, k, digits)
+            found.append(pd.DataFrame({"qid": qids[at + row], "id": iids[col], "cosine": value}))
+        return pd.concat(found)
 
     partial = rows.groupBy("qb", "ib").applyInPandas(block, schema)
     w = Window.partitionBy("qid").orderBy(F.col("cosine").desc(), F.col("id").asc())

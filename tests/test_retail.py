@@ -7,9 +7,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from graphloom.plans.retail.catalog import merge_product_results_df, search_products_df
-from graphloom.plans.retail.knowledge import bm25_search_df, chunk_documents_df, cosine_top_k, embed_df
+from graphloom.plans.retail.knowledge import (BLOCK_ROWS, _highest, _meeting_blocks, bm25_search_df, chunk_documents_df,
+                                              cosine_top_k, embed_df)
 from graphloom.plans.retail.memory import json_object_keys_strict, response_leak_check_df, tool_timeline_df
 
 
@@ -62,6 +64,22 @@ def test_cosine_top_k_matches_numpy(spark):
     assert 99 not in got
 
 
+def test_thousands_of_vectors_are_sent_once_to_meet(spark):
+    items = spark.range(5000).select("id", F.array(F.lit(1.0), F.col("id").cast("double")).alias("vec"))
+    assert _meeting_blocks(items, items.withColumnRenamed("id", "qid"), BLOCK_ROWS).count() == 2 * 5000
+
+
+def test_highest_values_of_a_row_match_a_full_sort():
+    rng = np.random.default_rng(4)
+    values = np.round(rng.normal(size=(30, 1000)), 1)    # many ties
+    values[0, 3:] = -np.inf
+    ids = rng.permutation(1000)
+    row, col, value = _highest(values, ids, 4, 12)
+    for r in range(30):
+        order = [c for c in np.lexsort((ids, -values[r])) if np.isfinite(values[r, c])][:4]
+        assert list(col[row == r]) == order and list(value[row == r]) == list(values[r, order])
+
+
 def _bm25_brute(docs, queries, k1=1.2, b=0.75, k=10):
     import regex
     tok = {d: [t.lower() for t in regex.findall(r"[\p{L}\p{N}]+", text)] for d, text in docs}
