@@ -3,9 +3,9 @@
 Documents are collected into one table, cut into overlapping character chunks
 and indexed two ways:
 
-* **keyword**: a postings table ``(doc_id, term, tf)`` with document lengths.
-  BM25 (Robertson and Zaragoza, 2009) scores a batch of queries with one join
-  on the term and one partial aggregate per ``(query, doc)``;
+* **keyword**: a postings table ``(doc_id, term, tf)`` of the terms asked for,
+  with document lengths. BM25 (Robertson and Zaragoza, 2009) scores a block of
+  documents for a block of queries in one matrix, and only the best leave the task;
 * **vector**: exact cosine nearest neighbours. Vectors are hashed into blocks;
   every (query block, item block) pair meets in one task that multiplies the
   two unit-vector matrices with NumPy and keeps only the top k per query, so
@@ -41,6 +41,8 @@ BM25_B = 0.75
 KNN_K = 5
 SEARCH_K = 10
 BLOCK_ROWS = 32768
+DOCS_AT_ONCE = 8192
+QUERIES_AT_ONCE = 1024
 PRODUCTS_AT_ONCE = 4_000_000
 EMBED_DIM = 64
 EMBED_BATCH = 100
@@ -79,34 +81,66 @@ def tokens(text_col) -> F.Column:
     return F.transform(F.regexp_extract_all(text_col, F.lit(TOKEN_PATTERN), 0), lambda t: F.lower(t))
 
 
-def postings_df(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """``(id, term, tf)`` postings and ``(id, len)`` token counts of a corpus."""
-    tok = docs.select(F.col(id_col).alias("id"), F.explode(tokens(F.col(text_col))).alias("term"))
+def postings_df(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                terms: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(id, term, tf)`` postings, of ``terms(term)`` only if given, and ``(id, len)`` token counts of a corpus."""
+    found = F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0)
+    tok = docs.select(F.col(id_col).alias("id"), F.explode(found).alias("term")).withColumn("term", F.lower("term"))
+    if terms is not None:
+        tok = tok.join(terms, "term", "left_semi")
     post = tok.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    lens = docs.select(F.col(id_col).alias("id"), F.size(tokens(F.col(text_col))).alias("len"))
+    lens = docs.select(F.col(id_col).alias("id"), F.size(found).alias("len"))
     return post, lens
 
 
+def _best_documents(docs: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``(qid, id, score)``: the ``k`` best of ``docs(id, term, w)`` for each query of ``asked(qid, term, w)``."""
+    ids, doc = np.unique(docs["id"].to_numpy(), return_inverse=True)
+    qids, query = np.unique(asked["qid"].to_numpy(), return_inverse=True)
+    term, _ = pd.factorize(pd.concat([asked["term"], docs["term"]]))
+    wanted, term = term[:len(asked)], term[len(asked):]
+    by_term, by_wanted = np.argsort(term, kind="stable"), np.argsort(wanted, kind="stable")
+    share, weight = docs["w"].to_numpy(), asked["w"].to_numpy()
+    scores = np.zeros((len(qids), len(ids)))
+    for t in np.unique(wanted):
+        d = by_term[slice(*np.searchsorted(term, [t, t + 1], sorter=by_term))]
+        q = by_wanted[slice(*np.searchsorted(wanted, [t, t + 1], sorter=by_wanted))]
+        scores[np.ix_(query[q], doc[d])] += weight[q][:, None] * share[d]
+    scores[scores <= 0] = -np.inf
+    row, col, value = _highest(scores, ids, k, 9)
+    return pd.DataFrame({"qid": qids[row], "id": ids[col], "score": value})[value > 0]
+
+
 def bm25_search_df(docs: DataFrame, queries: DataFrame, k: int = SEARCH_K, k1: float = BM25_K1,
                    b: float = BM25_B, query_id: str = "item_id", query_text: str = "text") -> DataFrame:
     """Top ``k`` documents with score > 0 per query by BM25, ties by doc id.
 
     Query terms are the distinct tokens of the query text.
     """
-    post, lens = postings_df(docs)
+    qterms = queries.select(F.col(query_id).alias("qid"), F.explode(F.array_distinct(tokens(F.col(query_text))))
+                            .alias("term"))
+    post, lens = postings_df(docs, terms=qterms.select("term").distinct())
+    post, lens = cut(post), cut(lens)
     stats = lens.agg(F.count(F.lit(1)).alias("N"), F.avg("len").alias("avglen"))
     dfreq = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = dfreq.crossJoin(F.broadcast(stats)).select(
         "term", F.log(F.lit(1.0) + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
     norm = lens.crossJoin(F.broadcast(stats)).select(
         "id", (F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("len") / F.col("avglen"))).alias("kn"))
-    qterms = queries.select(F.col(query_id).alias("qid"), F.explode(F.array_distinct(tokens(F.col(query_text))))
-                            .alias("term"))
-    contrib = (qterms.join(idf, "term").join(post, "term").join(norm, "id")
-               .select("qid", "id", (F.col("idf") * F.col("tf") * F.lit(k1 + 1.0) / (F.col("tf") + F.col("kn")))
-                       .alias("s")))
+    shares = post.join(norm.hint("merge"), "id").groupBy("id", "term").agg(
+        F.sum(F.col("tf") * F.lit(k1 + 1.0) / (F.col("tf") + F.col("kn"))).alias("w"))
+    weights = qterms.join(idf, "term").groupBy("qid", "term").agg(F.sum("idf").alias("w"))
+    # every block of documents meets every block of queries
+    bd = _block_count(lens.count(), DOCS_AT_ONCE)
+    bq = _block_count(queries.count(), QUERIES_AT_ONCE)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = shares.select("id", "term", "w", F.pmod(F.xxhash64("id"), F.lit(bd)).cast("int").alias("block"), every(bq).alias("qb"))
+    right = weights.select("qid", "term", "w", F.pmod(F.xxhash64("qid"), F.lit(bq)).cast("int").alias("qb"), every(bd).alias("block"))
+    schema = StructType([StructField("qid", weights.schema["qid"].dataType), StructField("id", post.schema["id"].dataType),
+                         StructField("score", DoubleType())])
     # rounded before ranking, so that equal scores summed in another order still tie
-    scores = contrib.groupBy("qid", "id").agg(F.round(F.sum("s"), 9).alias("score")).filter(F.col("score") > 0)
+    scores = left.groupBy("block", "qb").cogroup(right.groupBy("block", "qb")).applyInPandas(
+        lambda docs, asked: _best_documents(docs, asked, k), schema)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("id").asc())
     top = scores.withColumn("hit_rank", F.row_number().over(w)).filter(F.col("hit_rank") <= k)
     return top.select(F.col("qid").alias(query_id), F.col("id").alias("doc_id"), "score",

@@ -6,12 +6,13 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from graphloom.plans.retail.catalog import merge_product_results_df, search_products_df
-from graphloom.plans.retail.knowledge import (BLOCK_ROWS, _highest, _meeting_blocks, bm25_search_df, chunk_documents_df,
-                                              cosine_top_k, embed_df)
+from graphloom.plans.retail.knowledge import (BLOCK_ROWS, _best_documents, _highest, _meeting_blocks, bm25_search_df,
+                                              chunk_documents_df, cosine_top_k, embed_df)
 from graphloom.plans.retail.memory import json_object_keys_strict, response_leak_check_df, tool_timeline_df
 
 
@@ -121,6 +122,13 @@ def test_bm25_matches_brute_force(spark):
         assert [doc for _, doc in sorted(got.get(qid, []))] == lst
 
 
+def test_only_the_best_documents_of_a_block_are_handed_on():
+    docs = pd.DataFrame({"id": [3, 3, 1, 2, 4], "term": ["a", "b", "a", "a", "c"], "w": [1.0, 0.5, 1.0, 1.0, 9.0]})
+    asked = pd.DataFrame({"qid": [7, 7, 8], "term": ["b", "a", "a"], "w": [2.0, 1.0, 3.0]})
+    got = _best_documents(docs, asked, 2)
+    assert [*zip(got["qid"], got["id"], got["score"])] == [(7, 3, 2.0), (7, 1, 1.0), (8, 1, 3.0), (8, 2, 3.0)]
+
+
 def test_tool_timeline_parses_and_drops_secret_keys(spark):
     # made-up event payloads, including credential-like keys, for this test
     rows = [(1, 7, "2024-01-01 00:00:02", "call", '{"b": 1, "Api_Token": "x", "a": {"c": 2}}'),
